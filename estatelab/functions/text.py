@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # or a bare fraction.  No exponent, no thousands separators.
@@ -27,7 +28,7 @@ def fold_name_py(value):
     return unicodedata.normalize("NFC", value).strip().casefold()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_name(values: pd.Series) -> pd.Series:
     """Trimmed, NFC-normalized, case-folded form of a name; null stays null."""
     return values.map(fold_name_py, na_action="ignore")
@@ -49,8 +50,9 @@ def is_nan_text(text: Column) -> Column:
 
 def decimal_value(text: Column) -> Column:
     """The trimmed text as a double when it is a plain decimal number, else null."""
-    return F.when(is_decimal(text), F.trim(text).cast("double"))
+    return F.when(is_decimal(text), F.trim(text).try_cast("double"))
 
 
 def is_whole(value: Column) -> Column:
-    return F.coalesce(value == F.floor(value), F.lit(False))
+    """True for a finite whole number (no overflow for very large values)."""
+    return F.coalesce((value % F.lit(1.0)) == F.lit(0.0), F.lit(False))
