@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelab.functions.vectors import cosine_to_constant
+from estatelab.session import ship_package
 
 DEFAULT_TARGET_CELLS = 2_000_000
 CHUNK_CELLS = 2_000_000
@@ -123,6 +124,7 @@ def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims
     ``donor_<payload col>`` for every query that has a defined best score.
     """
     spark = queries.sparkSession
+    ship_package(spark)
     key_cols, order_cols = list(key_cols), list(order_cols)
     if len(query_dims) != len(donor_dims):
         raise ValueError("query and donor dimensions differ")

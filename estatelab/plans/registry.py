@@ -18,6 +18,7 @@ from estatelab.functions import cells
 from estatelab.functions.text import fold_ascii, fold_name
 from estatelab.operators.joins import join_small
 from estatelab.plans.listings import REPAIR_COLUMNS, read_listings, read_table
+from estatelab.session import ship_package
 
 ISSUE_UNKNOWN = "unknown_suburb"
 
@@ -32,6 +33,7 @@ def suburb_map(listings: DataFrame, registry: DataFrame) -> DataFrame:
     One row per distinct non-null spelling in ``listings``; registry columns
     are null when the spelling matches no registry name.
     """
+    ship_package(listings.sparkSession)
     spellings = listings.select("suburb").where(F.col("suburb").isNotNull()).distinct()
     folded = spellings.withColumn("__fold", fold_name(F.col("suburb")))
     reg = registry.select(
