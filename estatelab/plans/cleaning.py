@@ -35,9 +35,27 @@ def _k(c: str) -> str:
 
 @dataclass
 class Repair:
-    """The pieces of one repair run over a coded listing table."""
-    coded: DataFrame          # listing_id, listed_at, ingested_at, CODED..., valid
-    donor_rows: DataFrame     # the rows allowed to donate (valid, maybe one side only)
+    """The pieces of one repair run over a coded table.
+
+    ``coded`` holds the key columns, the eleven CODED columns and ``valid``;
+    ``donor_rows`` are the rows allowed to donate.  ``key_cols`` identify a
+    row; tied donors go to the lowest key (long or timestamp columns).
+    """
+    coded: DataFrame
+    donor_rows: DataFrame
+    key_cols: tuple = ("listing_id", "ingested_at")
+
+    def _key_as_long(self, c: str) -> Column:
+        if self.coded.schema[c].dataType.typeName().startswith("timestamp"):
+            return F.unix_micros(F.col(c))
+        return F.col(c).cast("bigint")
+
+    def _key_back(self, c: str) -> Column:
+        dtype = self.coded.schema[c].dataType
+        raw = F.col(f"donor___o_{c}")
+        if dtype.typeName().startswith("timestamp"):
+            return F.timestamp_micros(raw).cast(dtype)
+        return raw.cast(dtype)
 
     @cached_property
     def stats(self) -> dict[str, ColumnStats]:
@@ -63,19 +81,20 @@ class Repair:
         usable = self.usable
         n_donors = self.stats[CODED[0]].n
         qrows = self.queries
+        order = [f"__o_{c}" for c in self.key_cols]
         if not usable or n_donors == 0:
             return qrows.select(*[_k(c) for c in CODED]).limit(0).select(
-                *[_k(c) for c in CODED], F.lit(None).cast("bigint").alias("donor_listing_id"),
-                F.lit(None).cast("bigint").alias("donor_ingested_us"), F.lit(None).cast("double").alias("score"),
+                *[_k(c) for c in CODED], *[F.lit(None).cast("bigint").alias(f"donor_{o}") for o in order],
+                F.lit(None).cast("double").alias("score"),
                 *[F.lit(None).cast("double").alias(f"donor_{c}") for c in CODED])
         donors = self.donor_rows.select(
-            "listing_id", F.unix_micros("ingested_at").alias("ingested_us"),
+            *[self._key_as_long(c).alias(f"__o_{c}") for c in self.key_cols],
             *[zscore(c, self.stats[c]).alias(f"__z_{c}") for c in usable], *CODED)
         zcols = [f"__z_{c}" for c in usable]
         n_queries = qrows.count()
         found = nearest_donor(
             qrows, donors, key_cols=["__qid"], query_dims=zcols, donor_dims=zcols,
-            order_cols=["listing_id", "ingested_us"], payload_cols=list(CODED),
+            order_cols=order, payload_cols=list(CODED),
             n_queries=n_queries, n_donors=n_donors)
         return qrows.select("__qid", *[_k(c) for c in CODED]).join(found, "__qid", "left").drop("__qid")
 
@@ -89,16 +108,16 @@ class Repair:
             best = F.broadcast(best)
         cond = [invalid[c].eqNullSafe(best[_k(c)]) for c in CODED]
         joined = invalid.join(best, cond, "left").drop(*[_k(c) for c in CODED])
-        return joined.withColumn("donor_ingested_at", F.timestamp_micros("donor_ingested_us")) \
-                     .drop("donor_ingested_us")
+        return joined.withColumns({f"donor_{c}": self._key_back(c) for c in self.key_cols}) \
+                     .drop(*[f"donor___o_{c}" for c in self.key_cols])
 
 
-def _repaired_value(df: DataFrame, c: str) -> Column:
-    return F.when(cells.bad(df, c) & F.col("donor_listing_id").isNotNull(), F.col(f"donor_{c}")) \
-            .otherwise(F.col(c))
+def _repaired_value(df: DataFrame, c: str, has_donor: Column) -> Column:
+    return F.when(cells.bad(df, c) & has_donor, F.col(f"donor_{c}")).otherwise(F.col(c))
 
 
 def build_repair(listings: DataFrame, train_only: bool = False) -> Repair:
+    """Repair inputs for the listing table (donors: valid rows, or valid training rows)."""
     codes = listing_codes(listings)
     coded = coded_listings(listings, codes)
     if train_only:
@@ -109,12 +128,13 @@ def build_repair(listings: DataFrame, train_only: bool = False) -> Repair:
     return Repair(coded=coded, donor_rows=donors)
 
 
-def repaired_table(rep: Repair, extra=()) -> DataFrame:
+def repaired_table(rep: Repair, keep=("listing_id",)) -> DataFrame:
     """One row per input row: valid rows unchanged, bad cells of invalid rows replaced."""
-    keep = ["listing_id", *extra]
+    keep = list(keep)
     valid = rep.coded.where(F.col("valid")).select(*keep, *CODED)
     m = rep.matched
-    fixed = m.select(*keep, *[_repaired_value(m, c).alias(c) for c in CODED])
+    has_donor = F.col(f"donor_{rep.key_cols[0]}").isNotNull()
+    fixed = m.select(*keep, *[_repaired_value(m, c, has_donor).alias(c) for c in CODED])
     return valid.unionByName(fixed)
 
 
@@ -183,3 +203,49 @@ def impute_with_training_donors_job(spark: SparkSession, source_dir: str) -> Dat
     table = repaired_table(rep)
     return table.select("listing_id", keyed_side("listing_id", SPLIT_SEED, TRAIN_FRACTION).alias("side"),
                         *CODED)
+
+
+REPAIRED_SCHEMA = "listing_id bigint, " + ", ".join(f"{c} double" for c in CODED)
+
+
+def _quality_of(df: DataFrame, cols, stage: str) -> DataFrame:
+    from estatelab.operators.profiling import quality_report
+    return quality_report(df, cols).withColumn("stage", F.lit(stage))
+
+
+def export_repaired_csv_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the repaired table as headed CSV files and return them read back."""
+    from estatelab.session import job_dir
+    from estatelab.sources.csv_files import read_csv, write_csv
+    out_dir = out_dir or job_dir(spark, source_dir, "export_repaired_csv")
+    path = f"{out_dir}/repaired"
+    write_csv(repaired_listings(spark, source_dir), path)
+    return read_csv(spark, path, REPAIRED_SCHEMA)
+
+
+def clean_listings_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaning stage: profile, encode, split by validity, repair and export.
+
+    Writes, below ``out_dir``: the profile (row count, column count, types),
+    the distinct values of each text column, quality counts before and after
+    the repair, the repair log, and the repaired table as headed CSV without
+    an index column.  Returns the repaired table read back from the CSV.
+    """
+    from estatelab.operators.encoding import value_counts
+    from estatelab.operators.profiling import profile_table
+    from estatelab.plans.listings import CATEGORIES, REPAIR_COLUMNS
+    from estatelab.session import job_dir
+    from estatelab.sources.csv_files import read_csv, write_csv
+    out_dir = out_dir or job_dir(spark, source_dir, "clean_listings")
+    listings = read_listings(spark, source_dir)
+    profile_table(listings).write.mode("overwrite").parquet(f"{out_dir}/profile")
+    value_counts(listings, CATEGORIES).write.mode("overwrite").parquet(f"{out_dir}/distinct_values")
+    rep = build_repair(listings)
+    repair_log_rows(rep).write.mode("overwrite").parquet(f"{out_dir}/repair_log")
+    path = f"{out_dir}/repaired"
+    write_csv(repaired_table(rep), path)
+    repaired = read_csv(spark, path, REPAIRED_SCHEMA)
+    before = _quality_of(listings, REPAIR_COLUMNS, "before")
+    after = _quality_of(repaired, CODED, "after")
+    before.unionByName(after).write.mode("overwrite").parquet(f"{out_dir}/quality")
+    return repaired

@@ -68,17 +68,20 @@ def listing_codes(listings: DataFrame) -> DataFrame:
     return category_codes(listings, CATEGORIES)
 
 
-def coded_listings(listings: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """Listings with the eight numbers as doubles and the three category codes.
+def coded_table(df: DataFrame, key_cols, codes: DataFrame) -> DataFrame:
+    """Key columns, the eight numbers as doubles, the three category codes, and ``valid``.
 
-    Keeps listing_id, ingested_at and listed_at, and adds ``valid``: a row is
-    valid when none of its eleven coded cells is null, NaN or below zero (a
-    null category has a null code, so it is bad too).
+    A row is valid when none of its eleven coded cells is null, NaN or below
+    zero (a null or unknown category has a null code, so it is bad too).
     """
-    if codes is None:
-        codes = listing_codes(listings)
-    slim = listings.select("listing_id", "listed_at", "ingested_at", *NUMERIC, *CATEGORIES)
+    slim = df.select(*key_cols, *NUMERIC, *CATEGORIES)
     coded = apply_codes(slim, codes, CATEGORIES, CODE_SUFFIX)
-    coded = coded.select("listing_id", "listed_at", "ingested_at",
-                         *[F.col(c).cast("double").alias(c) for c in NUMERIC], *CODES)
+    coded = coded.select(*key_cols, *[F.col(c).cast("double").alias(c) for c in NUMERIC], *CODES)
     return coded.withColumn("valid", ~cells.any_bad(coded, CODED))
+
+
+def coded_listings(listings: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """Listings coded for repair and modelling, keyed by listing_id, listed_at and ingested_at."""
+    if codes is None:
+        codes = listing_codes(listings)
+    return coded_table(listings, ("listing_id", "listed_at", "ingested_at"), codes)

@@ -246,3 +246,54 @@ def score_new_listings(spark: SparkSession, source_dir: str, out_dir: str | None
     path = os.path.join(out_dir, "scored")
     result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def price_model_end_to_end(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From raw export lines to two fitted price forests and their test errors.
+
+    Ingest the export lines (quarantining non-data lines), code the
+    categories, repair bad cells from the most similar valid line, split by
+    the keyed rule on the line id, fit models A and B on the training side,
+    save them, reload them and score the test side.  Returns, per model, the
+    rows fitted and scored, the test RMSE and the RMSE of predicting the
+    mean training price.
+    """
+    from estatelab.operators.encoding import category_codes
+    from estatelab.plans.cleaning import Repair, repaired_table
+    from estatelab.plans.ingest import read_table
+    from estatelab.plans.listings import CATEGORIES, coded_table
+    from estatelab.sources import exports
+    out_dir = out_dir or job_dir(spark, source_dir, "price_model_end_to_end")
+    lines = read_table(spark, source_dir, "listing_csv_lines").select("line_id", "file_name", "line_no", "line")
+    parsed = exports.parse_export_lines(lines)
+    exports.quarantine(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    typed_path = os.path.join(out_dir, "listings")
+    parsed.where(F.col("kind") == "data").select("line_id", *exports.TYPED_COLUMNS) \
+          .write.mode("overwrite").parquet(typed_path)
+    typed = spark.read.parquet(typed_path)
+
+    coded = coded_table(typed, ("line_id",), category_codes(typed, CATEGORIES))
+    rep = Repair(coded=coded, donor_rows=coded.where(F.col("valid")), key_cols=("line_id",))
+    repaired = repaired_table(rep, keep=("line_id",))
+    split = repaired.withColumn("side", F.when(is_train("line_id"), TRAIN).otherwise(TEST))
+    split_path = os.path.join(out_dir, "split")
+    split.write.mode("overwrite").parquet(split_path)
+    split = spark.read.parquet(split_path)
+    train, test = split.where(F.col("side") == TRAIN), split.where(F.col("side") == TEST)
+
+    results = []
+    for name, feats in ((MODEL_A, list(FEATURES)), (MODEL_B, [SINGLE_FEATURE])):
+        fit_rows = materialize(train.where(_usable(train, [LABEL, *feats])))
+        path = os.path.join(out_dir, f"forest_{name.lower()}")
+        reg.save_model(reg.fit_forest(fit_rows, LABEL, feats, FOREST), path)
+        model = reg.load_model(path)
+        scored_rows = test.where(_usable(test, [LABEL, *feats]))
+        mean_price = fit_rows.agg(F.avg(LABEL)).first()[0]
+        scored = reg.predict(model, scored_rows)
+        err = scored.agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2))).alias("rmse"),
+            F.sqrt(F.avg(F.pow(F.col(LABEL) - F.lit(mean_price), 2))).alias("baseline_rmse")).first()
+        results.append((name, fit_rows.count(), err["test_rows"], err["rmse"], err["baseline_rmse"]))
+    return spark.createDataFrame(
+        results, "model_name string, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double")
