@@ -60,11 +60,12 @@ def tile_counts(n_queries: int, n_donors: int, target_cells: int, min_groups: in
     return na, nb
 
 
-def _best_in_tile_factory(key_cols, order_cols, n_dims, decimals):
+def _best_in_tile_factory(key_cols, order_cols, n_dims, n_payload, decimals):
     scale = float(10 ** decimals)
 
     def best(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        out_cols = list(key_cols) + [f"donor_{c}" for c in order_cols] + ["score", "rscore", "donor_payload"]
+        out_cols = (list(key_cols) + [f"donor_{c}" for c in order_cols] + ["score", "rscore"]
+                    + [f"__p{j}" for j in range(n_payload)])
         if q.empty or d.empty:
             return pd.DataFrame({c: [] for c in out_cols})
         d = d.sort_values(list(order_cols) + ["__tie"], kind="mergesort").reset_index(drop=True)
@@ -102,7 +103,9 @@ def _best_in_tile_factory(key_cols, order_cols, n_dims, decimals):
             res[f"donor_{c}"] = d[c].to_numpy()[pick]
         res["score"] = best_s[found]
         res["rscore"] = best_r[found].astype(np.int64)
-        res["donor_payload"] = list(d["__payload"].to_numpy()[pick])
+        payload = np.vstack(d["__payload"].to_numpy()).astype(np.float64).reshape(len(d), n_payload)[pick]
+        for j in range(n_payload):
+            res[f"__p{j}"] = payload[:, j]
         return pd.DataFrame(res)
 
     return best
@@ -157,9 +160,9 @@ def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims
     schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in key_fields] + order_fields + [
             T.StructField("score", T.DoubleType()),
-            T.StructField("rscore", T.LongType()),
-            T.StructField("donor_payload", T.ArrayType(T.DoubleType()))])
-    fn = _best_in_tile_factory(key_cols, order_cols, n_dims, decimals)
+            T.StructField("rscore", T.LongType())]
+        + [T.StructField(f"__p{j}", T.DoubleType()) for j in range(len(payload_cols))])
+    fn = _best_in_tile_factory(key_cols, order_cols, n_dims, len(payload_cols), decimals)
     winners = q.groupBy("__tile").cogroup(d.groupBy("__tile")).applyInPandas(fn, schema)
 
     rank = Window.partitionBy(*key_cols).orderBy(
@@ -167,7 +170,7 @@ def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims
     best = winners.withColumn("__rank", F.row_number().over(rank)).where(F.col("__rank") == 1)
     return best.select(
         *key_cols, *[f"donor_{c}" for c in order_cols], "score",
-        *[F.col("donor_payload")[i].alias(f"donor_{c}") for i, c in enumerate(payload_cols)])
+        *[F.col(f"__p{i}").alias(f"donor_{c}") for i, c in enumerate(payload_cols)])
 
 
 def top_k_to_query(df: DataFrame, dims, query, k: int, order_cols, decimals: int = 9,

@@ -44,6 +44,7 @@ class Repair:
     coded: DataFrame
     donor_rows: DataFrame
     key_cols: tuple = ("listing_id", "ingested_at")
+    cols: tuple = CODED
 
     def _key_as_long(self, c: str) -> Column:
         if self.coded.schema[c].dataType.typeName().startswith("timestamp"):
@@ -59,44 +60,44 @@ class Repair:
 
     @cached_property
     def stats(self) -> dict[str, ColumnStats]:
-        return collect_stats(self.donor_rows, CODED)
+        return collect_stats(self.donor_rows, self.cols)
 
     @property
     def usable(self) -> list[str]:
-        return [c for c in CODED if self.stats[c].scalable]
+        return [c for c in self.cols if self.stats[c].scalable]
 
     @cached_property
     def queries(self) -> DataFrame:
         """Distinct invalid vectors, materialized: raw values as key, z-scores with NaN where unusable."""
-        invalid = self.coded.where(~F.col("valid")).select(*CODED).distinct()
+        invalid = self.coded.where(~F.col("valid")).select(*self.cols).distinct()
         z = [F.when(cells.bad(invalid, c), F.lit(float("nan"))).otherwise(zscore(c, self.stats[c]))
              .alias(f"__z_{c}") for c in self.usable]
-        keyed = invalid.select(*[F.col(c).alias(_k(c)) for c in CODED], *z)
+        keyed = invalid.select(*[F.col(c).alias(_k(c)) for c in self.cols], *z)
         # The id is fixed by materializing; NaN keys never leave the JVM.
         return materialize(keyed.withColumn("__qid", F.monotonically_increasing_id()))
 
     @cached_property
     def best(self) -> DataFrame:
-        """Per distinct invalid vector: donor_listing_id, donor ingested micros, score, donor values."""
+        """Per distinct invalid vector: donor key columns (as longs), score and donor values."""
         usable = self.usable
-        n_donors = self.stats[CODED[0]].n
+        n_donors = self.stats[self.cols[0]].n
         qrows = self.queries
         order = [f"__o_{c}" for c in self.key_cols]
         if not usable or n_donors == 0:
-            return qrows.select(*[_k(c) for c in CODED]).limit(0).select(
-                *[_k(c) for c in CODED], *[F.lit(None).cast("bigint").alias(f"donor_{o}") for o in order],
+            return qrows.select(*[_k(c) for c in self.cols]).limit(0).select(
+                *[_k(c) for c in self.cols], *[F.lit(None).cast("bigint").alias(f"donor_{o}") for o in order],
                 F.lit(None).cast("double").alias("score"),
-                *[F.lit(None).cast("double").alias(f"donor_{c}") for c in CODED])
+                *[F.lit(None).cast("double").alias(f"donor_{c}") for c in self.cols])
         donors = self.donor_rows.select(
             *[self._key_as_long(c).alias(f"__o_{c}") for c in self.key_cols],
-            *[zscore(c, self.stats[c]).alias(f"__z_{c}") for c in usable], *CODED)
+            *[zscore(c, self.stats[c]).alias(f"__z_{c}") for c in usable], *self.cols)
         zcols = [f"__z_{c}" for c in usable]
         n_queries = qrows.count()
         found = nearest_donor(
             qrows, donors, key_cols=["__qid"], query_dims=zcols, donor_dims=zcols,
-            order_cols=order, payload_cols=list(CODED),
+            order_cols=order, payload_cols=list(self.cols),
             n_queries=n_queries, n_donors=n_donors)
-        return qrows.select("__qid", *[_k(c) for c in CODED]).join(found, "__qid", "left").drop("__qid")
+        return qrows.select("__qid", *[_k(c) for c in self.cols]).join(found, "__qid", "left").drop("__qid")
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -106,8 +107,8 @@ class Repair:
         n = self.queries.count()
         if n <= DEFAULT_BROADCAST_ROWS:
             best = F.broadcast(best)
-        cond = [invalid[c].eqNullSafe(best[_k(c)]) for c in CODED]
-        joined = invalid.join(best, cond, "left").drop(*[_k(c) for c in CODED])
+        cond = [invalid[c].eqNullSafe(best[_k(c)]) for c in self.cols]
+        joined = invalid.join(best, cond, "left").drop(*[_k(c) for c in self.cols])
         return joined.withColumns({f"donor_{c}": self._key_back(c) for c in self.key_cols}) \
                      .drop(*[f"donor___o_{c}" for c in self.key_cols])
 
@@ -131,10 +132,10 @@ def build_repair(listings: DataFrame, train_only: bool = False) -> Repair:
 def repaired_table(rep: Repair, keep=("listing_id",)) -> DataFrame:
     """One row per input row: valid rows unchanged, bad cells of invalid rows replaced."""
     keep = list(keep)
-    valid = rep.coded.where(F.col("valid")).select(*keep, *CODED)
+    valid = rep.coded.where(F.col("valid")).select(*keep, *rep.cols)
     m = rep.matched
     has_donor = F.col(f"donor_{rep.key_cols[0]}").isNotNull()
-    fixed = m.select(*keep, *[_repaired_value(m, c, has_donor).alias(c) for c in CODED])
+    fixed = m.select(*keep, *[_repaired_value(m, c, has_donor).alias(c) for c in rep.cols])
     return valid.unionByName(fixed)
 
 
@@ -150,10 +151,10 @@ def repair_log_rows(rep: Repair) -> DataFrame:
     entries = F.filter(F.array(*[
         F.struct(F.lit(c).alias("column_name"), cells.bad(m, c).alias("is_bad"),
                  F.col(c).alias("old_value"), F.col(f"donor_{c}").alias("new_value"))
-        for c in CODED]), lambda e: e["is_bad"])
-    log = m.select("listing_id", "ingested_at", F.col("donor_listing_id").alias("donor_id"),
-                   F.explode(entries).alias("e"))
-    return log.select("listing_id", "ingested_at", _category_name(F.col("e.column_name")).alias("column_name"),
+        for c in rep.cols]), lambda e: e["is_bad"])
+    keys = list(rep.key_cols)
+    log = m.select(*keys, F.col(f"donor_{keys[0]}").alias("donor_id"), F.explode(entries).alias("e"))
+    return log.select(*keys, _category_name(F.col("e.column_name")).alias("column_name"),
                       F.col("e.old_value").alias("old_value"), "donor_id",
                       F.when(F.col("donor_id").isNotNull(), F.col("e.new_value")).alias("new_value"))
 
