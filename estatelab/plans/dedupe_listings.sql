@@ -1,0 +1,11 @@
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY listed_at DESC, ingested_at DESC) AS rk
+    FROM house_listings
+),
+counts AS (
+    SELECT listing_id, count(DISTINCT listed_at) AS versions, count(*) AS copies FROM house_listings GROUP BY listing_id
+)
+SELECT r.listing_id, r.suburb, r.unit_type, r.price, r.distance, r.zipcode, r.bedrooms, r.bathrooms, r.garages,
+       r.lot_size, r.region_name, r.property_count, r.listed_at, r.ingested_at, r.remarks,
+       CAST(c.versions AS BIGINT) AS versions, CAST(c.copies AS BIGINT) AS copies
+FROM ranked r JOIN counts c USING (listing_id) WHERE r.rk = 1

@@ -1,9 +1,9 @@
 """Reference SQL for the listing queries, used to test them against another engine.
 
-Each ``.sql`` file in this folder states what one query returns over the
-tables registered under their own names.  Files starting with a shared
-prefix (``coded_listings.sql``) are joined in front of the queries that
-build on it.
+Each ``<query>.sql`` file in this folder states what one query returns over
+the tables registered under their own names.  A first line
+``-- uses: a b`` names shared fragments (``a.sql``, ``b.sql``) that are put
+in front of it; fragments define common table expressions only.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 
 HERE = os.path.dirname(__file__)
-# Queries whose SQL continues the coded-listing prefix.
-NEEDS_CODED = {"nearest_donor"}
+FRAGMENTS = frozenset({
+    "listing_flags", "coded_listings", "donor_search", "repair_cells", "repaired_listings",
+    "baseline_prediction", "cell_corrections_accepted", "registry_match",
+})
 
 
 def _read(name: str) -> str:
@@ -20,13 +22,15 @@ def _read(name: str) -> str:
         return fh.read()
 
 
+def assemble(name: str) -> str:
+    """The full SQL text of one query, its fragments first."""
+    body = _read(name)
+    first = body.splitlines()[0] if body else ""
+    parts = first[len("-- uses:"):].split() if first.startswith("-- uses:") else []
+    return "".join(_read(p) for p in parts) + body
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> SQL text."""
-    out = {}
-    for fname in sorted(os.listdir(HERE)):
-        if not fname.endswith(".sql") or fname == "coded_listings.sql":
-            continue
-        name = fname[:-4]
-        sql = _read(name)
-        out[name] = _read("coded_listings") + sql if name in NEEDS_CODED else sql
-    return out
+    names = sorted(f[:-4] for f in os.listdir(HERE) if f.endswith(".sql"))
+    return {n: assemble(n) for n in names if n not in FRAGMENTS}
