@@ -17,8 +17,8 @@ Plan
    products (numerators ``Q @ G.T`` and masked donor norms ``W @ (G*G).T``),
    in chunks of queries so memory stays bounded whatever the tile sizes.
    Scores are compared after rounding to ``decimals`` places; ties go to the
-   donor that sorts first by the ordering columns.  Undefined scores (a zero
-   length) never win.
+   donor that sorts first by the ordering columns, then by its values.
+   Undefined scores (a zero length) never win.
 3. Tile winners are reduced per query with a window over at most ``nb`` rows.
 
 The search is exact, so total work is ``queries * donors * dims``; tiling
@@ -68,7 +68,12 @@ def _best_in_tile_factory(key_cols, order_cols, n_dims, n_payload, decimals):
                     + [f"__p{j}" for j in range(n_payload)])
         if q.empty or d.empty:
             return pd.DataFrame({c: [] for c in out_cols})
-        d = d.sort_values(list(order_cols) + ["__tie"], kind="mergesort").reset_index(drop=True)
+        # Ties beyond the ordering columns go to the donor with the smallest values.
+        pay = np.vstack(d["__payload"].to_numpy()).astype(np.float64).reshape(len(d), n_payload)
+        keys = [pay[:, j] for j in reversed(range(n_payload))] + [d[c].to_numpy() for c in reversed(order_cols)]
+        order = np.lexsort(keys)
+        d = d.iloc[order].reset_index(drop=True)
+        pay = pay[order]
         G = np.vstack(d["__vec"].to_numpy()).astype(np.float64).reshape(len(d), n_dims)
         G2 = G * G
         Q = np.vstack(q["__vec"].to_numpy()).astype(np.float64).reshape(len(q), n_dims)
@@ -103,7 +108,7 @@ def _best_in_tile_factory(key_cols, order_cols, n_dims, n_payload, decimals):
             res[f"donor_{c}"] = d[c].to_numpy()[pick]
         res["score"] = best_s[found]
         res["rscore"] = best_r[found].astype(np.int64)
-        payload = np.vstack(d["__payload"].to_numpy()).astype(np.float64).reshape(len(d), n_payload)[pick]
+        payload = pay[pick]
         for j in range(n_payload):
             res[f"__p{j}"] = payload[:, j]
         return pd.DataFrame(res)
@@ -148,9 +153,9 @@ def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims
 
     dvec = F.array(*[F.col(c).cast("double") for c in donor_dims])
     payload = F.array(*[F.col(c).cast("double") for c in payload_cols])
+    # Donors are spread over tiles by a hash of the whole row (deterministic on retry).
     tie = F.xxhash64(*order_cols, *donor_dims, *payload_cols)
     d = donors.select(*order_cols, dvec.alias("__vec"), payload.alias("__payload"),
-                      tie.alias("__tie"),
                       F.pmod(tie, F.lit(nb)).alias("__dt"))
     d = d.withColumn("__qt", F.explode(F.sequence(F.lit(0), F.lit(na - 1)))) \
          .withColumn("__tile", F.col("__qt") * nb + F.col("__dt")).drop("__qt", "__dt")
@@ -166,7 +171,8 @@ def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims
     winners = q.groupBy("__tile").cogroup(d.groupBy("__tile")).applyInPandas(fn, schema)
 
     rank = Window.partitionBy(*key_cols).orderBy(
-        F.desc("rscore"), *[F.asc(f"donor_{c}") for c in order_cols])
+        F.desc("rscore"), *[F.asc(f"donor_{c}") for c in order_cols],
+        *[F.asc(f"__p{j}") for j in range(len(payload_cols))])
     best = winners.withColumn("__rank", F.row_number().over(rank)).where(F.col("__rank") == 1)
     return best.select(
         *key_cols, *[f"donor_{c}" for c in order_cols], "score",

@@ -14,7 +14,7 @@ codes AS (
     FROM counts
 ),
 coded_raw AS (
-    SELECT l.listing_id, l.ingested_at,
+    SELECT row_number() OVER () AS rid, l.listing_id, l.ingested_at,
            CAST(l.price AS DOUBLE) AS price, CAST(l.distance AS DOUBLE) AS distance,
            CAST(l.zipcode AS DOUBLE) AS zipcode, CAST(l.bedrooms AS DOUBLE) AS bedrooms,
            CAST(l.bathrooms AS DOUBLE) AS bathrooms, CAST(l.garages AS DOUBLE) AS garages,

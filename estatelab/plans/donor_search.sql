@@ -15,7 +15,9 @@
     FROM flagged WHERE valid
 ),
 z AS (
-    SELECT f.listing_id, f.ingested_at, f.valid,
+    SELECT f.rid, f.listing_id, f.ingested_at, f.valid,
+        f.price, f.distance, f.zipcode, f.bedrooms, f.bathrooms, f.garages, f.lot_size, f.property_count,
+        f.suburb_indexed, f.unit_type_indexed, f.region_name_indexed,
         CASE WHEN NOT b_price AND s1 > 0 THEN (price - m1) / s1 END AS z1,
         CASE WHEN NOT b_distance AND s2 > 0 THEN (distance - m2) / s2 END AS z2,
         CASE WHEN NOT b_zipcode AND s3 > 0 THEN (zipcode - m3) / s3 END AS z3,
@@ -32,7 +34,10 @@ z AS (
 q AS (SELECT * FROM z WHERE NOT valid),
 d AS (SELECT * FROM z WHERE valid),
 pairs AS (
-    SELECT q.listing_id, q.ingested_at, d.listing_id AS donor_id, d.ingested_at AS donor_ingested_at,
+    SELECT q.rid AS qrid, d.rid AS donor_rid, d.listing_id AS donor_id, d.ingested_at AS donor_ingested_at,
+        d.price AS t1, d.distance AS t2, d.zipcode AS t3, d.bedrooms AS t4, d.bathrooms AS t5, d.garages AS t6,
+        d.lot_size AS t7, d.property_count AS t8, d.suburb_indexed AS t9, d.unit_type_indexed AS t10,
+        d.region_name_indexed AS t11,
         coalesce(q.z1 * d.z1, 0) + coalesce(q.z2 * d.z2, 0) + coalesce(q.z3 * d.z3, 0) + coalesce(q.z4 * d.z4, 0)
         + coalesce(q.z5 * d.z5, 0) + coalesce(q.z6 * d.z6, 0) + coalesce(q.z7 * d.z7, 0) + coalesce(q.z8 * d.z8, 0)
         + coalesce(q.z9 * d.z9, 0) + coalesce(q.z10 * d.z10, 0) + coalesce(q.z11 * d.z11, 0) AS num,
@@ -48,36 +53,35 @@ pairs AS (
     FROM q, d
 ),
 scored AS (
-    SELECT listing_id, ingested_at, donor_id, donor_ingested_at,
+    SELECT qrid, donor_rid, donor_id, donor_ingested_at, t1, t2, t3, t4, t5, t6, t7, t8, t9, t10, t11,
            greatest(-1.0, least(1.0, num / sqrt(qn2 * dn2))) AS score
     FROM pairs WHERE qn2 > 0 AND dn2 > 0
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY listing_id, ingested_at
-                                 ORDER BY floor(score * 1e9 + 0.5) DESC, donor_id, donor_ingested_at) AS rk
+    SELECT *, row_number() OVER (PARTITION BY qrid
+                                 ORDER BY floor(score * 1e9 + 0.5) DESC, donor_id, donor_ingested_at,
+                                          t1, t2, t3, t4, t5, t6, t7, t8, t9, t10, t11) AS rk
     FROM scored
 ),
 best AS (
-    SELECT listing_id, ingested_at, donor_id, donor_ingested_at, score FROM ranked WHERE rk = 1
+    SELECT qrid, donor_rid, donor_id, donor_ingested_at, score FROM ranked WHERE rk = 1
 ),
 matched AS (
-    SELECT f.*, b.donor_id, b.donor_ingested_at, b.score
+    SELECT f.*, b.donor_rid, b.donor_id, b.donor_ingested_at, b.score
     FROM flagged f
-    LEFT JOIN best b ON b.listing_id = f.listing_id AND b.ingested_at = f.ingested_at
+    LEFT JOIN best b ON b.qrid = f.rid
     WHERE NOT f.valid
 ),
 donor_values AS (
-    SELECT DISTINCT ON (listing_id, ingested_at)
-           listing_id AS dv_id, ingested_at AS dv_ingested_at,
+    SELECT rid AS dv_rid,
            price AS d_price, distance AS d_distance, zipcode AS d_zipcode, bedrooms AS d_bedrooms,
            bathrooms AS d_bathrooms, garages AS d_garages, lot_size AS d_lot_size,
            property_count AS d_property_count, suburb_indexed AS d_suburb_indexed,
            unit_type_indexed AS d_unit_type_indexed, region_name_indexed AS d_region_name_indexed
     FROM flagged WHERE valid
-    ORDER BY listing_id, ingested_at
 ),
 repairs AS (
     SELECT m.*, d.*
     FROM matched m
-    LEFT JOIN donor_values d ON d.dv_id = m.donor_id AND d.dv_ingested_at = m.donor_ingested_at
+    LEFT JOIN donor_values d ON d.dv_rid = m.donor_rid
 )

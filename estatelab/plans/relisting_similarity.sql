@@ -3,8 +3,12 @@ WITH versions AS (
 ),
 ordered AS (
     SELECT l.*,
-        row_number() OVER (PARTITION BY l.listing_id ORDER BY listed_at, ingested_at) AS first_rk,
-        row_number() OVER (PARTITION BY l.listing_id ORDER BY listed_at DESC, ingested_at) AS last_rk
+        row_number() OVER (PARTITION BY l.listing_id ORDER BY listed_at, ingested_at,
+            price ASC NULLS FIRST, distance ASC NULLS FIRST, bedrooms ASC NULLS FIRST,
+            bathrooms ASC NULLS FIRST, garages ASC NULLS FIRST, lot_size ASC NULLS FIRST) AS first_rk,
+        row_number() OVER (PARTITION BY l.listing_id ORDER BY listed_at DESC, ingested_at,
+            price DESC NULLS LAST, distance DESC NULLS LAST, bedrooms DESC NULLS LAST,
+            bathrooms DESC NULLS LAST, garages DESC NULLS LAST, lot_size DESC NULLS LAST) AS last_rk
     FROM house_listings l JOIN versions USING (listing_id)
 ),
 f AS (SELECT * FROM ordered WHERE first_rk = 1),

@@ -81,11 +81,16 @@ def top_similar_listings(spark: SparkSession, source_dir: str, k: int = TOP_K) -
 def relisting_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cosine between the first and latest listed version of each re-listed property."""
     listings = read_listings(spark, source_dir)
-    vals = F.struct(*[F.col(c).cast("double").alias(c) for c in QUERY_COLUMNS], F.col("listed_at"))
+    nums = [F.col(c).cast("double").alias(c) for c in QUERY_COLUMNS]
+    vals = F.struct(*nums, F.col("listed_at"))
+    # Rows equal in listed_at and ingested_at are told apart by their values
+    # (smallest first for the first version, largest for the latest), so the
+    # choice never depends on row order.
     per = listings.groupBy("listing_id").agg(
         F.count_distinct("listed_at").alias("versions"),
-        F.min_by(vals, F.struct("listed_at", "ingested_at")).alias("first"),
-        F.max_by(vals, F.struct(F.col("listed_at"), (-F.unix_micros("ingested_at")).alias("neg_ing"))).alias("last"))
+        F.min_by(vals, F.struct(F.col("listed_at"), F.col("ingested_at"), *nums)).alias("first"),
+        F.max_by(vals, F.struct(F.col("listed_at"), (-F.unix_micros("ingested_at")).alias("neg_ing"),
+                                *nums)).alias("last"))
     per = per.where(F.col("versions") >= 2)
     cos = cosine_columns([F.col(f"first.{c}") for c in QUERY_COLUMNS],
                          [F.col(f"last.{c}") for c in QUERY_COLUMNS])
