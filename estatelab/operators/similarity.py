@@ -13,9 +13,11 @@ Plan
    ``queries * nb + donors * na``; ``na`` and ``nb`` are chosen from the two
    counts so that each tile pair holds about ``target_cells`` scores and the
    shuffle is balanced between the two sides.
-2. ``cogroup(...).applyInPandas`` scores a tile pair with two matrix
-   products (numerators ``Q @ G.T`` and masked donor norms ``W @ (G*G).T``),
-   in chunks of queries so memory stays bounded whatever the tile sizes.
+2. ``cogroup(...).applyInPandas`` scores a tile pair.  Queries with the same
+   usable dimensions share each donor's masked length, so per pattern the
+   work is one matrix product ``Q @ G.T`` scaled by a vector, in chunks of
+   queries so memory stays bounded whatever the tile sizes.  Only donors
+   within a few rounding steps of a row's best are scored exactly.
    Scores are compared after rounding to ``decimals`` places; ties go to the
    donor that sorts first by the ordering columns, then by its values.
    Undefined scores (a zero length) never win.
@@ -39,8 +41,8 @@ from pyspark.sql import types as T
 from estatelab.functions.vectors import cosine_to_constant
 from estatelab.session import ship_package
 
-DEFAULT_TARGET_CELLS = 2_000_000
-CHUNK_CELLS = 2_000_000
+DEFAULT_TARGET_CELLS = 16_000_000
+CHUNK_CELLS = 4_000_000
 
 
 def cosine_to_query(df: DataFrame, cols, query, out: str = "score") -> DataFrame:
@@ -62,6 +64,9 @@ def tile_counts(n_queries: int, n_donors: int, target_cells: int, min_groups: in
 
 def _best_in_tile_factory(key_cols, order_cols, n_dims, n_payload, decimals):
     scale = float(10 ** decimals)
+    # Candidates within this much of a row's best (in score units) are scored
+    # exactly; it covers the rounding step plus floating-point slack.
+    window = 4.0 / scale
 
     def best(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         out_cols = (list(key_cols) + [f"donor_{c}" for c in order_cols] + ["score", "rscore"]
@@ -79,26 +84,42 @@ def _best_in_tile_factory(key_cols, order_cols, n_dims, n_payload, decimals):
         Q = np.vstack(q["__vec"].to_numpy()).astype(np.float64).reshape(len(q), n_dims)
         W = ~np.isnan(Q)
         Qz = np.where(W, Q, 0.0)
-        qn2 = (Qz * Qz).sum(axis=1)
-        Wf = W.astype(np.float64)
-        step = max(1, CHUNK_CELLS // max(1, len(d)))
-        best_idx = np.empty(len(q), dtype=np.int64)
-        best_r = np.empty(len(q), dtype=np.float64)
-        best_s = np.empty(len(q), dtype=np.float64)
-        for start in range(0, len(q), step):
-            stop = min(len(q), start + step)
-            num = Qz[start:stop] @ G.T
-            dn2 = Wf[start:stop] @ G2.T
-            denom = np.sqrt(qn2[start:stop, None] * dn2)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                score = np.clip(num / denom, -1.0, 1.0)
-            ranked = np.where(denom > 0, np.floor(score * scale + 0.5), -np.inf)
-            idx = np.argmax(ranked, axis=1)
-            rows = np.arange(stop - start)
-            best_idx[start:stop] = idx
-            best_r[start:stop] = ranked[rows, idx]
-            best_s[start:stop] = score[rows, idx]
-        found = np.isfinite(best_r)
+        qn = np.sqrt((Qz * Qz).sum(axis=1))
+        best_idx = np.full(len(q), -1, dtype=np.int64)
+        best_r = np.full(len(q), -np.inf)
+        best_s = np.full(len(q), np.nan)
+        # Queries with the same usable dimensions share each donor's masked length.
+        patterns, inverse = np.unique(W, axis=0, return_inverse=True)
+        for p_i, mask in enumerate(patterns):
+            rows_p = np.nonzero((inverse.reshape(-1) == p_i) & (qn > 0))[0]
+            if rows_p.size == 0:
+                continue
+            dn = np.sqrt(G2[:, mask].sum(axis=1))
+            usable = np.nonzero(dn > 0)[0]
+            if usable.size == 0:
+                continue
+            Gu = G[usable][:, mask]
+            inv_dn = 1.0 / dn[usable]
+            step = max(1, CHUNK_CELLS // usable.size)
+            for start in range(0, rows_p.size, step):
+                rows = rows_p[start:start + step]
+                t = Qz[rows][:, mask] @ Gu.T          # dot products
+                t *= inv_dn                            # / donor length; query length is per row
+                top = t.max(axis=1)
+                thr = top - window * qn[rows]
+                ci, cj = np.nonzero(t >= thr[:, None])
+                exact = np.clip(t[ci, cj] / qn[rows][ci], -1.0, 1.0)
+                ranked = np.floor(exact * scale + 0.5)
+                # Per row: highest rounded score, then first donor in order.
+                pick = np.lexsort((cj, -ranked, ci))
+                first = np.ones(pick.size, dtype=bool)
+                first[1:] = ci[pick][1:] != ci[pick][:-1]
+                sel = pick[first]
+                r_rows = rows[ci[sel]]
+                best_idx[r_rows] = usable[cj[sel]]
+                best_r[r_rows] = ranked[sel]
+                best_s[r_rows] = exact[sel]
+        found = best_idx >= 0
         if not found.any():
             return pd.DataFrame({c: [] for c in out_cols})
         qf = q.loc[found, list(key_cols)].reset_index(drop=True)

@@ -97,7 +97,10 @@ class Repair:
             qrows, donors, key_cols=["__qid"], query_dims=zcols, donor_dims=zcols,
             order_cols=order, payload_cols=list(self.cols),
             n_queries=n_queries, n_donors=n_donors)
-        return qrows.select("__qid", *[_k(c) for c in self.cols]).join(found, "__qid", "left").drop("__qid")
+        # Materialized: the winners (one row per distinct invalid vector) feed the
+        # repaired table, the log and the summary without re-running the search.
+        return materialize(
+            qrows.select("__qid", *[_k(c) for c in self.cols]).join(found, "__qid", "left").drop("__qid"))
 
     @cached_property
     def matched(self) -> DataFrame:
