@@ -137,6 +137,42 @@ def _best_in_tile_factory(key_cols, order_cols, n_dims, n_payload, decimals):
     return best
 
 
+def _prepare(queries: DataFrame, donors: DataFrame, key_cols, query_dims, donor_dims, order_cols,
+             payload_cols):
+    """Queries with ``__vec`` (NaN where unusable) and donors with ``__vec``/``__payload``/``__h``."""
+    qvec = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in query_dims])
+    q = queries.select(*key_cols, qvec.alias("__vec"), F.xxhash64(*key_cols).alias("__h"))
+    dvec = F.array(*[F.col(c).cast("double") for c in donor_dims])
+    payload = F.array(*[F.col(c).cast("double") for c in payload_cols])
+    # Donors are spread over tiles by a hash of the whole row (deterministic on retry).
+    tie = F.xxhash64(*order_cols, *donor_dims, *payload_cols)
+    d = donors.select(*order_cols, dvec.alias("__vec"), payload.alias("__payload"), tie.alias("__h"))
+    return q, d
+
+
+def _score_groups(q: DataFrame, d: DataFrame, queries: DataFrame, donors: DataFrame, key_cols, order_cols,
+                  n_dims, payload_cols, decimals) -> DataFrame:
+    """Cogroup on ``__tile`` and keep each query's best donor over all its groups."""
+    key_fields = [queries.schema[c] for c in key_cols]
+    order_fields = [T.StructField(f"donor_{c}", donors.schema[c].dataType) for c in order_cols]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in key_fields] + order_fields + [
+            T.StructField("score", T.DoubleType()),
+            T.StructField("rscore", T.LongType())]
+        + [T.StructField(f"__p{j}", T.DoubleType()) for j in range(len(payload_cols))])
+    fn = _best_in_tile_factory(key_cols, order_cols, n_dims, len(payload_cols), decimals)
+    winners = (q.select(*key_cols, "__vec", "__tile").groupBy("__tile")
+               .cogroup(d.select(*order_cols, "__vec", "__payload", "__tile").groupBy("__tile"))
+               .applyInPandas(fn, schema))
+    rank = Window.partitionBy(*key_cols).orderBy(
+        F.desc("rscore"), *[F.asc(f"donor_{c}") for c in order_cols],
+        *[F.asc(f"__p{j}") for j in range(len(payload_cols))])
+    best = winners.withColumn("__rank", F.row_number().over(rank)).where(F.col("__rank") == 1)
+    return best.select(
+        *key_cols, *[f"donor_{c}" for c in order_cols], "score",
+        *[F.col(f"__p{i}").alias(f"donor_{c}") for i, c in enumerate(payload_cols)])
+
+
 def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims, donor_dims,
                   order_cols, payload_cols, n_queries: int | None = None,
                   n_donors: int | None = None, decimals: int = 9,
@@ -157,47 +193,104 @@ def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims
     key_cols, order_cols = list(key_cols), list(order_cols)
     if len(query_dims) != len(donor_dims):
         raise ValueError("query and donor dimensions differ")
-    n_dims = len(query_dims)
     if n_queries is None:
         n_queries = queries.count()
     if n_donors is None:
         n_donors = donors.count()
-    min_groups = spark.sparkContext.defaultParallelism
-    na, nb = tile_counts(n_queries, n_donors, target_cells, min_groups)
+    na, nb = tile_counts(n_queries, n_donors, target_cells, spark.sparkContext.defaultParallelism)
+    q, d = _prepare(queries, donors, key_cols, query_dims, donor_dims, order_cols, payload_cols)
+    q = (q.withColumn("__dt", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
+         .withColumn("__tile", F.pmod("__h", F.lit(na)) * nb + F.col("__dt")))
+    d = (d.withColumn("__qt", F.explode(F.sequence(F.lit(0), F.lit(na - 1))))
+         .withColumn("__tile", F.col("__qt") * nb + F.pmod("__h", F.lit(nb))))
+    return _score_groups(q, d, queries, donors, key_cols, order_cols, len(query_dims), payload_cols, decimals)
 
-    qvec = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in query_dims])
-    q = queries.select(
-        *key_cols, qvec.alias("__vec"),
-        F.pmod(F.xxhash64(*key_cols), F.lit(na)).alias("__qt"))
-    q = q.withColumn("__dt", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))) \
-         .withColumn("__tile", F.col("__qt") * nb + F.col("__dt")).drop("__qt", "__dt")
 
-    dvec = F.array(*[F.col(c).cast("double") for c in donor_dims])
-    payload = F.array(*[F.col(c).cast("double") for c in payload_cols])
-    # Donors are spread over tiles by a hash of the whole row (deterministic on retry).
-    tie = F.xxhash64(*order_cols, *donor_dims, *payload_cols)
-    d = donors.select(*order_cols, dvec.alias("__vec"), payload.alias("__payload"),
-                      F.pmod(tie, F.lit(nb)).alias("__dt"))
-    d = d.withColumn("__qt", F.explode(F.sequence(F.lit(0), F.lit(na - 1)))) \
-         .withColumn("__tile", F.col("__qt") * nb + F.col("__dt")).drop("__qt", "__dt")
+def _signatures(vec_cols, planes: np.ndarray, bands: int, bits: int, masked: bool):
+    """One bucket id per band: the signs of the vector's projections on ``bits`` hyperplanes."""
+    structs = []
+    for b in range(bands):
+        code = F.lit(0)
+        for k in range(bits):
+            h = planes[b * bits + k]
+            terms = []
+            for c, w in zip(vec_cols, h):
+                v = F.col(c).cast("double")
+                v = F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v) if masked else v
+                terms.append(v * F.lit(float(w)))
+            proj = terms[0]
+            for t in terms[1:]:
+                proj = proj + t
+            code = code + F.when(proj >= 0, F.lit(1 << k)).otherwise(F.lit(0))
+        structs.append(F.struct(F.lit(b).alias("__band"), (F.lit(b << bits) + code).alias("__block")))
+    return F.inline(F.array(*structs))
 
-    key_fields = [queries.schema[c] for c in key_cols]
-    order_fields = [T.StructField(f"donor_{c}", donors.schema[c].dataType) for c in order_cols]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields] + order_fields + [
-            T.StructField("score", T.DoubleType()),
-            T.StructField("rscore", T.LongType())]
-        + [T.StructField(f"__p{j}", T.DoubleType()) for j in range(len(payload_cols))])
-    fn = _best_in_tile_factory(key_cols, order_cols, n_dims, len(payload_cols), decimals)
-    winners = q.groupBy("__tile").cogroup(d.groupBy("__tile")).applyInPandas(fn, schema)
 
-    rank = Window.partitionBy(*key_cols).orderBy(
-        F.desc("rscore"), *[F.asc(f"donor_{c}") for c in order_cols],
-        *[F.asc(f"__p{j}") for j in range(len(payload_cols))])
-    best = winners.withColumn("__rank", F.row_number().over(rank)).where(F.col("__rank") == 1)
-    return best.select(
-        *key_cols, *[f"donor_{c}" for c in order_cols], "score",
-        *[F.col(f"__p{i}").alias(f"donor_{c}") for i, c in enumerate(payload_cols)])
+def approx_nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims, donor_dims,
+                         order_cols, payload_cols, bands: int = 4, bits: int | None = None, seed: int = 17,
+                         bucket_donors: int = 5_000, block_donors: int = 20_000, block_queries: int = 1_000,
+                         n_donors: int | None = None, decimals: int = 9) -> DataFrame:
+    """A near-best donor per query without scoring every donor (random-hyperplane LSH).
+
+    Each band assigns rows to one of ``2**bits`` buckets by the signs of
+    their projections on random hyperplanes; a query is scored exactly
+    against the donors that share any of its ``bands`` buckets, with the same
+    tiled kernel as the exact search.  A bucket holding many rows is split
+    into tiles on both sides (tile counts come from a bucket-size table of at
+    most ``bands * 2**bits`` rows), so a hot bucket never lands on one task.
+    Queries whose buckets hold no usable donor fall back to the exact search,
+    so every query that has a donor gets one.  Without ``bits``, buckets are
+    sized to hold about ``bucket_donors`` donors each, so the work per query
+    stays near ``bands * bucket_donors`` as the table grows.
+    """
+    spark = queries.sparkSession
+    ship_package(spark)
+    key_cols, order_cols = list(key_cols), list(order_cols)
+    if bits is None:
+        n_donors = donors.count() if n_donors is None else n_donors
+        bits = int(min(20, max(1, math.ceil(math.log2(max(2, n_donors / bucket_donors))))))
+    planes = np.random.default_rng(seed).normal(size=(bands * bits, len(query_dims)))
+    q, d = _prepare(queries, donors, key_cols, query_dims, donor_dims, order_cols, payload_cols)
+    q = q.join(queries.select(*key_cols, _signatures(query_dims, planes, bands, bits, True)), key_cols)
+    d = donors.select(*order_cols, *donor_dims, *payload_cols,
+                      _signatures(donor_dims, planes, bands, bits, False)).select(
+        *order_cols, F.array(*[F.col(c).cast("double") for c in donor_dims]).alias("__vec"),
+        F.array(*[F.col(c).cast("double") for c in payload_cols]).alias("__payload"),
+        F.xxhash64(*order_cols, *donor_dims, *payload_cols).alias("__h"), "__block")
+    from estatelab.operators.joins import materialize
+    q, d = materialize(q), materialize(d)
+    sizes = {r["__block"]: (r["nd"], r["nq"]) for r in (
+        d.groupBy("__block").agg(F.count(F.lit(1)).alias("nd"))
+        .join(q.groupBy("__block").agg(F.count(F.lit(1)).alias("nq")), "__block", "outer")
+        .fillna(0).collect())}
+    dt = {b: max(1, math.ceil(nd / block_donors)) for b, (nd, _nq) in sizes.items()}
+    qt = {b: max(1, math.ceil(nq / block_queries)) for b, (_nd, nq) in sizes.items()}
+    width = max(dt.values(), default=1) * max(qt.values(), default=1)
+
+    def lookup(table):
+        return F.create_map(*[x for b, n in table.items() for x in (F.lit(b), F.lit(n))])
+
+    d_tiles, q_tiles = lookup(dt), lookup(qt)
+    d = (d.withColumn("__nq", F.coalesce(q_tiles[F.col("__block")], F.lit(1)))
+         .withColumn("__qi", F.explode(F.sequence(F.lit(0), F.col("__nq") - 1)))
+         .withColumn("__tile", (F.col("__block") * width
+                                + F.col("__qi") * F.coalesce(d_tiles[F.col("__block")], F.lit(1))
+                                + F.pmod("__h", F.coalesce(d_tiles[F.col("__block")], F.lit(1)))).cast("long")))
+    q = (q.withColumn("__nd", F.coalesce(d_tiles[F.col("__block")], F.lit(1)))
+         .withColumn("__di", F.explode(F.sequence(F.lit(0), F.col("__nd") - 1)))
+         .withColumn("__tile", (F.col("__block") * width
+                                + F.pmod("__h", F.coalesce(q_tiles[F.col("__block")], F.lit(1))) * F.col("__nd")
+                                + F.col("__di")).cast("long")))
+    found = materialize(
+        _score_groups(q, d, queries, donors, key_cols, order_cols, len(query_dims), payload_cols, decimals))
+    rest = materialize(queries.join(found.select(*key_cols), key_cols, "left_anti"))
+    n_rest = rest.count()
+    if n_rest == 0:
+        return found
+    exact = nearest_donor(rest, donors, key_cols=key_cols, query_dims=query_dims, donor_dims=donor_dims,
+                          order_cols=order_cols, payload_cols=payload_cols, n_queries=n_rest,
+                          n_donors=n_donors, decimals=decimals)
+    return found.unionByName(exact)
 
 
 def top_k_to_query(df: DataFrame, dims, query, k: int, order_cols, decimals: int = 9,

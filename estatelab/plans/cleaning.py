@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from estatelab.functions import cells
 from estatelab.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
 from estatelab.operators.scaling import ColumnStats, collect_stats, zscore
-from estatelab.operators.similarity import nearest_donor
+from estatelab.operators.similarity import approx_nearest_donor, nearest_donor
 from estatelab.plans.listings import (CODED, CODES, SPLIT_SEED, TRAIN_FRACTION, coded_listings,
                                       listing_codes, read_listings)
 from estatelab.functions.split import side as keyed_side
@@ -45,6 +45,7 @@ class Repair:
     donor_rows: DataFrame
     key_cols: tuple = ("listing_id", "ingested_at")
     cols: tuple = CODED
+    approximate: bool = False
 
     def _key_as_long(self, c: str) -> Column:
         if self.coded.schema[c].dataType.typeName().startswith("timestamp"):
@@ -92,11 +93,15 @@ class Repair:
             *[self._key_as_long(c).alias(f"__o_{c}") for c in self.key_cols],
             *[zscore(c, self.stats[c]).alias(f"__z_{c}") for c in usable], *self.cols)
         zcols = [f"__z_{c}" for c in usable]
-        n_queries = qrows.count()
-        found = nearest_donor(
-            qrows, donors, key_cols=["__qid"], query_dims=zcols, donor_dims=zcols,
-            order_cols=order, payload_cols=list(self.cols),
-            n_queries=n_queries, n_donors=n_donors)
+        if self.approximate:
+            found = approx_nearest_donor(
+                qrows, donors, key_cols=["__qid"], query_dims=zcols, donor_dims=zcols,
+                order_cols=order, payload_cols=list(self.cols), n_donors=n_donors)
+        else:
+            found = nearest_donor(
+                qrows, donors, key_cols=["__qid"], query_dims=zcols, donor_dims=zcols,
+                order_cols=order, payload_cols=list(self.cols),
+                n_queries=qrows.count(), n_donors=n_donors)
         # Materialized: the winners (one row per distinct invalid vector) feed the
         # repaired table, the log and the summary without re-running the search.
         return materialize(
@@ -120,7 +125,7 @@ def _repaired_value(df: DataFrame, c: str, has_donor: Column) -> Column:
     return F.when(cells.bad(df, c) & has_donor, F.col(f"donor_{c}")).otherwise(F.col(c))
 
 
-def build_repair(listings: DataFrame, train_only: bool = False) -> Repair:
+def build_repair(listings: DataFrame, train_only: bool = False, approximate: bool = False) -> Repair:
     """Repair inputs for the listing table (donors: valid rows, or valid training rows)."""
     codes = listing_codes(listings)
     coded = coded_listings(listings, codes)
@@ -129,7 +134,7 @@ def build_repair(listings: DataFrame, train_only: bool = False) -> Repair:
         donors = coded.where(F.col("valid") & (F.col("side") == "train"))
     else:
         donors = coded.where(F.col("valid"))
-    return Repair(coded=coded, donor_rows=donors)
+    return Repair(coded=coded, donor_rows=donors, approximate=approximate)
 
 
 def repaired_table(rep: Repair, keep=("listing_id",)) -> DataFrame:
@@ -177,6 +182,16 @@ def nearest_donor_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return nearest_donor_rows(build_repair(read_listings(spark, source_dir)))
 
 
+def approx_nearest_donor_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every invalid listing row, a near-best donor found without scoring every valid row.
+
+    Candidates come from random-hyperplane buckets over the scaled columns;
+    rows whose buckets hold no donor are searched exactly.  Same columns as
+    the exact search; the score is the true cosine of the donor found.
+    """
+    return nearest_donor_rows(build_repair(read_listings(spark, source_dir), approximate=True))
+
+
 def repair_log_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit table: each bad cell, its old value, the donor chosen and the value copied in."""
     return repair_log_rows(build_repair(read_listings(spark, source_dir)))

@@ -147,3 +147,22 @@ def test_tiled_search_matches_brute_force(spark):
             score = np.where(den > 0, np.floor(num / den * 1e9 + 0.5), -np.inf)
         want = int(np.argmax(score)) if np.isfinite(score.max()) else None
         assert got[n_valid + k] == want
+
+
+def test_approximate_search_never_drops_a_row_or_beats_exact(spark):
+    rng = np.random.default_rng(5)
+    good = rng.normal(size=(3000, 6))
+    bad = rng.normal(size=(200, 6))
+    bad[np.arange(200), rng.integers(0, 6, 200)] = -5.0
+    names = tuple(f"c{j}" for j in range(6))
+    rows = [(i, *map(float, v)) for i, v in enumerate(np.vstack([np.abs(good), np.abs(bad) * (bad >= -4.9) - 1.0 * (bad < -4.9)]))]
+    df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{c} double" for c in names))
+    df = df.withColumn("valid", ~cells.any_bad(df, names))
+    exact = Repair(coded=df, donor_rows=df.where("valid"), key_cols=("id",), cols=names)
+    approx = Repair(coded=df, donor_rows=df.where("valid"), key_cols=("id",), cols=names, approximate=True)
+    e = {r.id: r.score for r in exact.matched.collect()}
+    a = {r.id: r.score for r in approx.matched.collect()}
+    assert set(a) == set(e) and len(a) == 200
+    assert all(a[k] is not None for k in a if e[k] is not None)
+    assert all(a[k] <= e[k] + 1e-9 for k in a if e[k] is not None)
+    assert np.mean([e[k] - a[k] for k in a if e[k] is not None]) < 0.02
