@@ -26,6 +26,23 @@ class ForestParams:
     seed: int = 17
 
 
+def node_memory_mb(spark) -> int:
+    """Memory for per-node split statistics: an eighth of executor memory, 256 to 1024 MB.
+
+    More memory lets each pass over the data grow more tree nodes, so a
+    500-tree forest needs fewer passes.  In local mode the executor is the
+    driver JVM, whose heap is read directly.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
+    else:
+        conf = sc.getConf().get("spark.executor.memory", "1g").lower()
+        units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+        heap_mb = int(float(conf[:-1]) * units[conf[-1]]) if conf[-1] in units else int(conf) // (1024 * 1024)
+    return int(min(1024, max(256, heap_mb // 8)))
+
+
 def fit_forest(train: DataFrame, label: str, features, params: ForestParams = ForestParams(),
                prediction: str = "prediction") -> PipelineModel:
     """Fit a squared-error regression forest with bootstrap samples and a fixed seed."""
@@ -37,7 +54,7 @@ def fit_forest(train: DataFrame, label: str, features, params: ForestParams = Fo
         featuresCol="__features", labelCol=label, predictionCol=prediction,
         numTrees=params.num_trees, maxDepth=params.max_depth, maxBins=params.max_bins,
         impurity="variance", bootstrap=True, subsamplingRate=1.0, featureSubsetStrategy="auto",
-        seed=params.seed)
+        seed=params.seed, maxMemoryInMB=node_memory_mb(train.sparkSession), cacheNodeIds=True)
     return Pipeline(stages=[assembler, forest]).fit(plain)
 
 
