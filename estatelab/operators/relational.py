@@ -41,8 +41,14 @@ def rows_with_missing(df: DataFrame, cols) -> DataFrame:
 
 
 def rows_with_negatives(df: DataFrame, cols) -> DataFrame:
-    """Rows with a number strictly below zero in any of ``cols``."""
-    return df.where(cells.any_negative(df, cols))
+    """Rows with a number strictly below zero in any of ``cols``.
+
+    A plain OR of comparisons (null counts as false in a filter), so the
+    Parquet scan receives the predicate and skips row groups with no
+    negative values.
+    """
+    numeric = [c for c in cols if cells.is_numeric(df, c)]
+    return df.where(cells.any_of([F.col(c) < 0 for c in numeric]))
 
 
 def drop_missing_rows(df: DataFrame, cols) -> DataFrame:
