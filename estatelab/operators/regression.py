@@ -58,6 +58,23 @@ def fit_forest(train: DataFrame, label: str, features, params: ForestParams = Fo
     return Pipeline(stages=[assembler, forest]).fit(plain)
 
 
+def assemble_vector(df: DataFrame, cols, out: str = "features") -> DataFrame:
+    """Pack numeric columns into an ML vector column (replacing ``out``); null becomes NaN."""
+    plain = df.drop(out) if out in df.columns else df
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep").transform(plain)
+
+
+def train_test_split(df: DataFrame, key: str, seed: int = 17, train_fraction: float = 0.8):
+    """(train, test): a keyed split that keeps every row of one key on one side.
+
+    The side is a hash of the key and the seed, so it does not change with
+    partitioning, row order or re-execution, unlike ``randomSplit``.
+    """
+    from estatelab.functions.split import is_train
+    flag = is_train(key, seed, train_fraction)
+    return df.where(flag), df.where(~flag)
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Persist a model, replacing an earlier save at the same path."""
     model.write().overwrite().save(path)

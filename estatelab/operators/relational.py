@@ -82,3 +82,19 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 def except_all(left: DataFrame, right: DataFrame) -> DataFrame:
     """Bag difference (each row of ``right`` removes one equal row of ``left``)."""
     return left.exceptAll(right)
+
+
+def replace_cells(df: DataFrame, id_col: str, patches: DataFrame, cols) -> DataFrame:
+    """Overwrite cells named by ``patches(id, column_name, new_value)``; other cells unchanged.
+
+    Patches are pivoted to one row per id (one nullable column per patchable
+    column) and left-joined, so every row of ``df`` stays, repeats included.
+    When an id has several patches for one column the largest value wins;
+    callers resolve competing patches beforehand.
+    """
+    wide = patches.groupBy(id_col).agg(
+        *[F.max(F.when(F.col("column_name") == c, F.col("new_value"))).alias(f"__new_{c}") for c in cols])
+    joined = join_small(df, wide, id_col, "left")
+    return joined.select(*[
+        F.coalesce(F.col(f"__new_{c}").cast(df.schema[c].dataType), F.col(c)).alias(c) if c in cols else F.col(c)
+        for c in df.columns])

@@ -95,3 +95,21 @@ def test_residuals_and_rmse(spark):
     df = spark.createDataFrame([(3.0, 0.0), (5.0, 9.0)], "y double, p double")
     assert [r.difference for r in residuals(df, "y", "p").collect()] == [3.0, -4.0]
     assert rmse(df, "y", "p").first().rmse == pytest.approx(3.535534, abs=1e-6)
+
+
+def test_replace_cells_keeps_rows_and_types(spark):
+    df = spark.createDataFrame([(1, 5, 1.0), (1, 5, 1.0), (2, 6, 2.0)], "id long, n int, x double")
+    patches = spark.createDataFrame([(1, "n", 9.0), (2, "x", 7.5), (3, "x", 1.0)],
+                                    "id long, column_name string, new_value double")
+    out = sorted(tuple(r) for r in relational.replace_cells(df, "id", patches, ["n", "x"]).collect())
+    assert out == [(1, 9, 1.0), (1, 9, 1.0), (2, 6, 7.5)]
+
+
+def test_assemble_vector_and_keyed_split(spark):
+    from estatelab.operators.regression import assemble_vector, train_test_split
+    df = spark.createDataFrame([(i, float(i), None if i == 3 else 1.0) for i in range(10)], "k long, a double, b double")
+    vec = {r.k: r.features.toArray().tolist() for r in assemble_vector(df, ["a", "b"]).collect()}
+    assert vec[2] == [2.0, 1.0] and math.isnan(vec[3][1])
+    train, test = train_test_split(df, "k")
+    assert train.count() + test.count() == 10
+    assert set(r.k for r in train.collect()).isdisjoint(r.k for r in test.collect())
