@@ -1,4 +1,4 @@
--- Nearest donor by brute force (continues coded_listings.sql): every invalid
+-- Nearest donor by brute force (continues coded_listings.sql and a donor_pool): every invalid
 -- row scored against every valid row over the invalid row's good,
 -- nonzero-deviation columns, scaled by the valid rows' mean and sample
 -- deviation.  Highest score at 9 decimals wins, ties to lowest listing_id then
@@ -12,7 +12,7 @@
            avg(suburb_indexed) m9, stddev_samp(suburb_indexed) s9,
            avg(unit_type_indexed) m10, stddev_samp(unit_type_indexed) s10,
            avg(region_name_indexed) m11, stddev_samp(region_name_indexed) s11
-    FROM flagged WHERE valid
+    FROM donor_pool
 ),
 z AS (
     SELECT f.rid, f.listing_id, f.ingested_at, f.valid,
@@ -32,7 +32,7 @@ z AS (
     FROM flagged f, stats
 ),
 q AS (SELECT * FROM z WHERE NOT valid),
-d AS (SELECT * FROM z WHERE valid),
+d AS (SELECT * FROM z WHERE rid IN (SELECT rid FROM donor_pool)),
 pairs AS (
     SELECT q.rid AS qrid, d.rid AS donor_rid, d.listing_id AS donor_id, d.ingested_at AS donor_ingested_at,
         d.price AS t1, d.distance AS t2, d.zipcode AS t3, d.bedrooms AS t4, d.bathrooms AS t5, d.garages AS t6,
@@ -78,7 +78,7 @@ donor_values AS (
            bathrooms AS d_bathrooms, garages AS d_garages, lot_size AS d_lot_size,
            property_count AS d_property_count, suburb_indexed AS d_suburb_indexed,
            unit_type_indexed AS d_unit_type_indexed, region_name_indexed AS d_region_name_indexed
-    FROM flagged WHERE valid
+    FROM donor_pool
 ),
 repairs AS (
     SELECT m.*, d.*

@@ -1,2 +1,2 @@
--- uses: coded_listings donor_search repaired_listings
+-- uses: coded_listings all_donors donor_search repaired_listings
 SELECT * FROM repaired

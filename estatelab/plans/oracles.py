@@ -12,7 +12,8 @@ import os
 
 HERE = os.path.dirname(__file__)
 FRAGMENTS = frozenset({
-    "listing_flags", "coded_listings", "donor_search", "repair_cells", "repaired_listings",
+    "listing_flags", "coded_listings", "all_donors", "training_donors", "donor_search", "repair_cells",
+    "repaired_listings",
     "baseline_prediction", "cell_corrections_accepted", "registry_match",
 })
 
