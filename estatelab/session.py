@@ -38,6 +38,8 @@ def build_session(master: str = "local[*]", app_name: str = "estatelab",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Remove checkpoint files once the DataFrames that wrote them are unreachable.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # One BLAS thread per Python worker: tasks already use every core.
         .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
