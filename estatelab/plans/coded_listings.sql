@@ -1,6 +1,6 @@
 -- Coded listings: the eight numbers as doubles, the three category codes
 -- (0-based rank by descending row count, ties by code point; null for null)
--- and the row's validity.  Shared prefix of the repair reference queries.
+-- and the row's validity.  Shared prefix of the repair SQL.
 WITH counts AS (
     SELECT 'suburb' AS column_name, suburb AS value, count(*) AS n FROM house_listings WHERE suburb IS NOT NULL GROUP BY suburb
     UNION ALL

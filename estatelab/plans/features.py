@@ -10,7 +10,7 @@ from estatelab.functions.split import TEST, TRAIN
 from estatelab.operators.encoding import apply_codes
 from estatelab.operators.scaling import collect_stats, standardize
 from estatelab.plans.listings import (CATEGORIES, CODE_SUFFIX, FEATURES, NUMERIC, coded_listings,
-                                      listing_codes, read_listings, valid_flag, with_side)
+                                      listing_codes, read_listings, with_side)
 
 
 def category_code_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,6 +68,3 @@ def valid_coded_with_side(spark: SparkSession, source_dir: str) -> DataFrame:
     coded = with_side(coded_listings(read_listings(spark, source_dir)))
     return coded.where(F.col("valid"))
 
-
-__all__ = ["category_code_map", "index_categories", "assemble_features", "train_test_split",
-           "split_summary", "standardize_train_test", "valid_coded_with_side", "valid_flag"]
