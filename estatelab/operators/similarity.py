@@ -42,6 +42,8 @@ from estatelab.functions.vectors import cosine_to_constant
 from estatelab.session import ship_package
 
 DEFAULT_TARGET_CELLS = 16_000_000
+# Hyperplanes per band at most: bucket tables stay at bands * 4096 rows.
+MAX_BITS = 12
 CHUNK_CELLS = 4_000_000
 
 
@@ -248,7 +250,7 @@ def approx_nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, que
     key_cols, order_cols = list(key_cols), list(order_cols)
     if bits is None:
         n_donors = donors.count() if n_donors is None else n_donors
-        bits = int(min(20, max(1, math.ceil(math.log2(max(2, n_donors / bucket_donors))))))
+        bits = int(min(MAX_BITS, max(1, math.ceil(math.log2(max(2, n_donors / bucket_donors))))))
     planes = np.random.default_rng(seed).normal(size=(bands * bits, len(query_dims)))
     q, d = _prepare(queries, donors, key_cols, query_dims, donor_dims, order_cols, payload_cols)
     q = q.join(queries.select(*key_cols, _signatures(query_dims, planes, bands, bits, True)), key_cols)
@@ -259,27 +261,23 @@ def approx_nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, que
         F.xxhash64(*order_cols, *donor_dims, *payload_cols).alias("__h"), "__block")
     from estatelab.operators.joins import materialize
     q, d = materialize(q), materialize(d)
-    sizes = {r["__block"]: (r["nd"], r["nq"]) for r in (
-        d.groupBy("__block").agg(F.count(F.lit(1)).alias("nd"))
-        .join(q.groupBy("__block").agg(F.count(F.lit(1)).alias("nq")), "__block", "outer")
-        .fillna(0).collect())}
-    dt = {b: max(1, math.ceil(nd / block_donors)) for b, (nd, _nq) in sizes.items()}
-    qt = {b: max(1, math.ceil(nq / block_queries)) for b, (_nd, nq) in sizes.items()}
-    width = max(dt.values(), default=1) * max(qt.values(), default=1)
-
-    def lookup(table):
-        return F.create_map(*[x for b, n in table.items() for x in (F.lit(b), F.lit(n))])
-
-    d_tiles, q_tiles = lookup(dt), lookup(qt)
-    d = (d.withColumn("__nq", F.coalesce(q_tiles[F.col("__block")], F.lit(1)))
-         .withColumn("__qi", F.explode(F.sequence(F.lit(0), F.col("__nq") - 1)))
-         .withColumn("__tile", (F.col("__block") * width
-                                + F.col("__qi") * F.coalesce(d_tiles[F.col("__block")], F.lit(1))
-                                + F.pmod("__h", F.coalesce(d_tiles[F.col("__block")], F.lit(1)))).cast("long")))
-    q = (q.withColumn("__nd", F.coalesce(d_tiles[F.col("__block")], F.lit(1)))
-         .withColumn("__di", F.explode(F.sequence(F.lit(0), F.col("__nd") - 1)))
-         .withColumn("__tile", (F.col("__block") * width
-                                + F.pmod("__h", F.coalesce(q_tiles[F.col("__block")], F.lit(1))) * F.col("__nd")
+    # Tile counts per bucket: a table of at most bands * 2**bits rows, broadcast.
+    tiles = (d.groupBy("__block").agg(F.count(F.lit(1)).alias("__nd"))
+             .join(q.groupBy("__block").agg(F.count(F.lit(1)).alias("__nq")), "__block", "outer")
+             .fillna(0)
+             .select("__block",
+                     F.greatest(F.lit(1), F.ceil(F.col("__nd") / F.lit(block_donors))).cast("int").alias("__dn"),
+                     F.greatest(F.lit(1), F.ceil(F.col("__nq") / F.lit(block_queries))).cast("int").alias("__qn")))
+    tiles = materialize(tiles)
+    widths = tiles.agg(F.max("__dn").alias("dn"), F.max("__qn").alias("qn")).first()
+    width = int(widths["dn"] or 1) * int(widths["qn"] or 1)
+    d = (d.join(F.broadcast(tiles), "__block")
+         .withColumn("__qi", F.explode(F.sequence(F.lit(0), F.col("__qn") - 1)))
+         .withColumn("__tile", (F.col("__block") * width + F.col("__qi") * F.col("__dn")
+                                + F.pmod("__h", F.col("__dn"))).cast("long")))
+    q = (q.join(F.broadcast(tiles), "__block")
+         .withColumn("__di", F.explode(F.sequence(F.lit(0), F.col("__dn") - 1)))
+         .withColumn("__tile", (F.col("__block") * width + F.pmod("__h", F.col("__qn")) * F.col("__dn")
                                 + F.col("__di")).cast("long")))
     found = materialize(
         _score_groups(q, d, queries, donors, key_cols, order_cols, len(query_dims), payload_cols, decimals))
