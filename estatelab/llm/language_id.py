@@ -23,7 +23,7 @@ from estatelab.session import ship_package
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 SIZES = (3, 4)
-SAMPLE_PER_LANGUAGE = 1500  # training texts of each language at most
+SAMPLE_PER_LANGUAGE = 1000  # training texts of each language at most; up to 1000, every task thins out its own rows first
 EPOCHS = 4
 RATE = 2.0
 CALIBRATION_SHARE = 5       # one sampled text in five calibrates
