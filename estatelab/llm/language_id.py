@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estatelab.llm.words import slices, text_bytes
+from estatelab.llm.words import LETTERS, slices, text_bytes
 from estatelab.session import ship_package
 
 BUCKETS = 1 << 15
@@ -31,12 +31,10 @@ LOST_SHARE = 0.001          # share of rightly classified texts that rejection m
 MARGIN = 0.1                # texts this far from chance to certainty are never rejected
 UNKNOWN = "und"
 
-_READ = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in bytes(range(256)).lower())
-
 
 def _subwords(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """The bucket of the subword that begins at each byte; BUCKETS where it would leave the text."""
-    letters = np.frombuffer(data.tobytes().translate(_READ), np.uint8)
+    letters = np.frombuffer(data.tobytes().translate(LETTERS), np.uint8)
     run = np.full(len(letters), size, np.uint32)
     for k in range(size):
         run[:len(run) - k] = run[:len(run) - k] * np.uint32(0x01000193) ^ letters[k:]

@@ -41,6 +41,9 @@ SPACED = bytes([0xFF]) + _letters([(0x20, 0x20), (0x09, 0x0D)])[1:]
 # Words end at every ASCII character that is no letter or digit.
 ALPHANUMERIC = _letters([(0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)])
 
+# Letters in lower case; digits and ASCII punctuation become spaces.
+LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in bytes(range(256)).lower())
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (a bijection)."""
