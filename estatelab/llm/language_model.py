@@ -87,32 +87,34 @@ class WordStatistics:
 def word_statistics(texts: DataFrame, groups: int) -> WordStatistics:
     """Exact word counts over the training texts, looked up for every text.
 
-    Words are dealt by hash, each with the texts that hold it.  The group of a word
-    knows its whole count and returns per text the number of known words and the
-    sum of their log counts, so the vocabulary never meets in one place.
+    Words are dealt by hash, each with the texts that hold it.  The group of a word knows
+    its whole count and answers every slice of texts with the number of known words and the
+    sum of their log counts in each, so the vocabulary never meets in one place.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             tokens, rows = _tokens(batch)
+            held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             keys = _row_keys(batch, tokens, rows)
             order = order_of(tokens)
-            row = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(rows))[order]
+            narrow = np.uint16 if batch.num_rows < 1 << 16 else np.uint32
+            row = np.repeat(np.arange(batch.num_rows, dtype=narrow), np.diff(rows))[order]
             tokens = tokens[order]
-            held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             cuts = _cuts(tokens, groups)
+            # Equal slices have equal numbers and are added up like equal rows.
+            number = int(mix(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
             out = []
             for g in range(groups):
                 part, own = tokens[cuts[g]:cuts[g + 1]], row[cuts[g]:cuts[g + 1]]
-                if not len(part):
+                if not len(part) and g:
                     continue
                 first = run_starts(part)
                 lengths = np.diff(np.append(first, len(part)))
-                trained = np.add.reduceat((~held)[own].astype(np.int64), first)
-                out.append((g, part[first].tobytes(), lengths.astype(np.int32).tobytes(), trained.astype(np.int32).tobytes(),
-                            own.tobytes(), keys.tobytes()))
-            yield pa.RecordBatch.from_pydict(dict(zip(("part", "words", "lengths", "trained", "row", "keys"), map(list, zip(*out)))),
-                                             schema=dealt)
+                trained = np.add.reduceat((~held)[own].astype(np.int64), first) if len(part) else lengths
+                out.append((g, number, part[first].tobytes(), lengths.astype(np.int32).tobytes(), trained.astype(np.int32).tobytes(),
+                            own.tobytes(), batch.num_rows, keys.tobytes() if g == 0 else b""))
+            yield pa.RecordBatch.from_pydict(dict(zip(dealt.names, map(list, zip(*out)))), schema=dealt)
 
     def count(table: pa.Table) -> pa.Table:
         read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
@@ -120,27 +122,34 @@ def word_statistics(texts: DataFrame, groups: int) -> WordStatistics:
         everywhere = np.concatenate(words)
         order = order_of(everywhere)
         first = run_starts(everywhere[order])
-        totals = np.add.reduceat(np.concatenate(trained)[order].astype(np.int64), first)
+        totals = np.add.reduceat(np.concatenate(trained)[order].astype(np.int64), first) if len(first) else np.empty(0, np.int64)
         total_of = np.empty(len(order), np.int64)
         total_of[order] = np.repeat(totals, np.diff(np.append(first, len(order))))
-        keys, logs, found, tokens = [], [], [], []
+        found = []
         cuts = np.cumsum([len(w) for w in words])[:-1]
-        for seen, n, own, ids in zip(np.split(total_of, cuts), lengths, read("row", np.int32), read("keys", np.int64)):
+        for seen, n, row, rows in zip(np.split(total_of, cuts), lengths, table.column("row"), table.column("rows").to_pylist()):
             counts = np.repeat(seen, n)
-            there = np.bincount(own, minlength=len(ids))
-            some = there > 0
-            keys.append(ids[some])
-            tokens.append(there[some])
-            logs.append(np.bincount(own, np.log10(counts + ALPHA), len(ids))[some])
-            found.append(np.bincount(own, counts > 0, len(ids))[some].astype(np.int64))
-        total = {"key": [None], "tokens": [int(totals.sum())], "known": [int((totals > 0).sum())], "logs": [0.0]}
-        rows = {"key": np.concatenate(keys), "tokens": np.concatenate(tokens), "known": np.concatenate(found), "logs": np.concatenate(logs)}
-        return pa.concat_tables([pa.Table.from_pydict(total, schema=counted), pa.Table.from_pydict(rows, schema=counted)])
-
-    dealt = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("words", "lengths", "trained", "row", "keys"))])
-    counted = pa.schema([("key", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()), ("logs", pa.float64())])
-    rows = (texts.mapInArrow(deal, "part int, words binary, lengths binary, trained binary, row binary, keys binary")
-            .groupBy("part").applyInArrow(count, "key long, tokens long, known long, logs double")
+            own = np.frombuffer(row.as_buffer(), np.uint16 if rows < 1 << 16 else np.uint32)
+            found.append(np.stack([np.bincount(own, minlength=rows), np.bincount(own, counts > 0, rows), np.bincount(own, np.log10(counts + ALPHA), rows)]).tobytes())
+        # What the group adds to all training tokens and distinct words goes with its first slice.
+        size = len(found) - 1
+        return pa.Table.from_pydict({"slice": table.column("slice"), "keys": table.column("keys"), "found": found, "tokens": [int(totals.sum())] + [0] * size,
+                                     "words": [int((totals > 0).sum())] + [0] * size}, schema=counted)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys = np.frombuffer(max((x.as_py() for x in table.column("keys")), key=len), np.int64)
+        sums = sum(np.frombuffer(x.as_buffer()).reshape(3, -1) for x in table.column("found"))
+        total = {"key": [None], "tokens": [sum(table.column("tokens").to_pylist())], "known": [sum(table.column("words").to_pylist())], "logs": [0.0]}
+        rows = {"key": keys, "tokens": sums[0].astype(np.int64), "known": sums[1].astype(np.int64), "logs": sums[2]}
+        return pa.concat_tables([pa.Table.from_pydict(part, schema=summed) for part in (total, rows)])
+
+    binary = lambda *names: [(name, pa.binary()) for name in names]
+    dealt = pa.schema([("part", pa.int32()), ("slice", pa.int64()), *binary("words", "lengths", "trained", "row"), ("rows", pa.int32()), *binary("keys")])
+    counted = pa.schema([("slice", pa.int64()), *binary("keys", "found"), ("tokens", pa.int64()), ("words", pa.int64())])
+    summed = pa.schema([("key", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()), ("logs", pa.float64())])
+    rows = (texts.mapInArrow(deal, "part int, slice long, words binary, lengths binary, trained binary, row binary, rows int, keys binary")
+            .groupBy("part").applyInArrow(count, "slice long, keys binary, found binary, tokens long, words long")
+            .groupBy("slice").applyInArrow(add_up, "key long, tokens long, known long, logs double")
             .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "logs"))))
     rows = materialize(rows)
     total = rows.where("key is null").first()
