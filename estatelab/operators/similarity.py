@@ -42,8 +42,6 @@ from estatelab.functions.vectors import cosine_to_constant
 from estatelab.session import ship_package
 
 DEFAULT_TARGET_CELLS = 16_000_000
-# Hyperplanes per band at most: bucket tables stay at bands * 4096 rows.
-MAX_BITS = 12
 CHUNK_CELLS = 4_000_000
 
 
@@ -250,7 +248,7 @@ def approx_nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, que
     key_cols, order_cols = list(key_cols), list(order_cols)
     if bits is None:
         n_donors = donors.count() if n_donors is None else n_donors
-        bits = int(min(MAX_BITS, max(1, math.ceil(math.log2(max(2, n_donors / bucket_donors))))))
+        bits = max(1, math.ceil(math.log2(max(2, n_donors / bucket_donors))))
     planes = np.random.default_rng(seed).normal(size=(bands * bits, len(query_dims)))
     q, d = _prepare(queries, donors, key_cols, query_dims, donor_dims, order_cols, payload_cols)
     q = q.join(queries.select(*key_cols, _signatures(query_dims, planes, bands, bits, True)), key_cols)
@@ -259,9 +257,9 @@ def approx_nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, que
         *order_cols, F.array(*[F.col(c).cast("double") for c in donor_dims]).alias("__vec"),
         F.array(*[F.col(c).cast("double") for c in payload_cols]).alias("__payload"),
         F.xxhash64(*order_cols, *donor_dims, *payload_cols).alias("__h"), "__block")
-    from estatelab.operators.joins import materialize
+    from estatelab.operators.joins import join_small, materialize
     q, d = materialize(q), materialize(d)
-    # Tile counts per bucket: a table of at most bands * 2**bits rows, broadcast.
+    # Tile counts per bucket: a table of at most bands * 2**bits rows, broadcast while that is small.
     tiles = (d.groupBy("__block").agg(F.count(F.lit(1)).alias("__nd"))
              .join(q.groupBy("__block").agg(F.count(F.lit(1)).alias("__nq")), "__block", "outer")
              .fillna(0)
@@ -271,11 +269,12 @@ def approx_nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, que
     tiles = materialize(tiles)
     widths = tiles.agg(F.max("__dn").alias("dn"), F.max("__qn").alias("qn")).first()
     width = int(widths["dn"] or 1) * int(widths["qn"] or 1)
-    d = (d.join(F.broadcast(tiles), "__block")
+    n_tiles = tiles.count()
+    d = (join_small(d, tiles, "__block", small_rows=n_tiles)
          .withColumn("__qi", F.explode(F.sequence(F.lit(0), F.col("__qn") - 1)))
          .withColumn("__tile", (F.col("__block") * width + F.col("__qi") * F.col("__dn")
                                 + F.pmod("__h", F.col("__dn"))).cast("long")))
-    q = (q.join(F.broadcast(tiles), "__block")
+    q = (join_small(q, tiles, "__block", small_rows=n_tiles)
          .withColumn("__di", F.explode(F.sequence(F.lit(0), F.col("__dn") - 1)))
          .withColumn("__tile", (F.col("__block") * width + F.pmod("__h", F.col("__qn")) * F.col("__dn")
                                 + F.col("__di")).cast("long")))

@@ -253,7 +253,7 @@ def price_model_end_to_end(spark: SparkSession, source_dir: str, out_dir: str |
 
     Ingest the export lines (quarantining non-data lines), code the
     categories, repair bad cells from the most similar valid line, split by
-    the keyed rule on the line id, fit models A and B on the training side,
+    the keyed rule on the line's content, so that a line sent twice never is on both sides, fit models A and B on the training side,
     save them, reload them and score the test side.  Returns, per model, the
     rows fitted and scored, the test RMSE and the RMSE of predicting the
     mean training price.
@@ -270,12 +270,13 @@ def price_model_end_to_end(spark: SparkSession, source_dir: str, out_dir: str |
     typed_path = os.path.join(out_dir, "listings")
     parsed.where(F.col("kind") == "data").select("line_id", *exports.TYPED_COLUMNS) \
           .write.mode("overwrite").parquet(typed_path)
-    typed = spark.read.parquet(typed_path)
+    typed = spark.read.parquet(typed_path).withColumn("content", F.xxhash64(*exports.FIELDS))
 
-    coded = coded_table(typed, ("line_id",), category_codes(typed, CATEGORIES))
-    rep = Repair(coded=coded, donor_rows=coded.where(F.col("valid")), key_cols=("line_id",))
-    repaired = repaired_table(rep, keep=("line_id",))
-    split = repaired.withColumn("side", F.when(is_train("line_id"), TRAIN).otherwise(TEST))
+    keys = ("line_id", "content")
+    coded = coded_table(typed, keys, category_codes(typed, CATEGORIES))
+    rep = Repair(coded=coded, donor_rows=coded.where(F.col("valid")), key_cols=keys)
+    repaired = repaired_table(rep, keep=keys)
+    split = repaired.withColumn("side", F.when(is_train("content"), TRAIN).otherwise(TEST))
     split_path = os.path.join(out_dir, "split")
     split.write.mode("overwrite").parquet(split_path)
     split = spark.read.parquet(split_path)

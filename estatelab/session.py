@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -66,6 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = sc.getCheckpointDir()  # set with setCheckpointDir
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
@@ -84,13 +87,13 @@ def output_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Folder for one job's outputs over one set of source tables.
+    """A new folder for the outputs of one run of a job.
 
-    Outputs of different source folders never share a folder: the folder name
-    carries a digest of the source path.
+    Every run gets its own, so a job never returns results of older source
+    tables.  To resume a stream or reuse a model, pass the job its folder.
     """
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return os.path.join(output_root(spark), digest, job)
+    digest = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark), digest, f"{job}-{uuid.uuid4().hex}")
 
 
 _SHIPPED: set[str] = set()
