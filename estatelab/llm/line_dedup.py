@@ -3,8 +3,9 @@
 Lines are hashed, every three consecutive lines form a window, and a window that
 occurs more than once keeps its first occurrence, by document id and position.
 The lines of all later occurrences are removed; overlapping windows merge.  Lines
-of more than 16 words are wrapped first, so that a long paragraph has windows of
-its own.  Texts of fewer than three wrapped lines are left alone.
+of more than 16 words are wrapped first.  The words themselves decide where, so a
+passage is wrapped alike wherever in a paragraph it stands.  Texts of fewer than
+three wrapped lines are left alone.
 """
 
 from __future__ import annotations
@@ -17,27 +18,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelab.llm.words import column_words, mix, order_of, row_sequence, row_sums, run_starts, slices, text_bytes
+from estatelab.llm.words import Words, mix, order_of, row_sequence, row_sums, run_starts, slices, split_words, text_bytes
 from estatelab.session import ship_package
 
-WRAP = 16
+WRAP = 16     # lines of more words are wrapped
+SPREAD = 3    # a wrapped line has more words than this
+LONGEST = 64  # and at most this many
 WINDOW = 3
 GROUP_BYTES = 64 << 20  # text per group of windows
 
 
+def _wrapped(data: np.ndarray, words: Words) -> np.ndarray:
+    """The words that begin a wrapped line.
+
+    A long line is cut before each word whose hash with the word before it is
+    lower than those of its neighbours up to SPREAD words away.
+    """
+    breaks = np.searchsorted(np.flatnonzero(data == 10), words.begins)
+    first = np.concatenate([[True], breaks[1:] != breaks[:-1]])
+    first[words.rows[:-1][words.counts() > 0]] = True
+    lengths = np.diff(np.append(np.flatnonzero(first), len(first)))
+    place, length = row_sequence(lengths), np.repeat(lengths, lengths)
+    lowest = (length > WRAP) & (place > SPREAD) & (length - place > SPREAD)
+    pairs = mix(words.hashes + np.uint64(3) * np.roll(words.hashes, 1))
+    for k in range(1, SPREAD + 1):
+        lower = pairs[k:] < pairs[:-k]
+        lowest[k:] &= lower
+        lowest[:-k] &= ~lower & (pairs[k:] != pairs[:-k])
+    starts = np.flatnonzero(first | lowest)
+    return np.flatnonzero(row_sequence(np.diff(np.append(starts, len(first)))) % LONGEST == 0)
+
+
 def _lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all wrapped lines with words, offsets of the texts' lines, and a hash of each text's words."""
     data, offsets = text_bytes(column)
-    words = column_words(column)
+    words = split_words(data, offsets)
     if not len(words.hashes):
         return np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64), np.zeros(len(column), np.uint64)
-    breaks = np.searchsorted(np.flatnonzero(data == 10), words.begins)
-    first = np.concatenate([[True], breaks[1:] != breaks[:-1]])
-    first[words.rows[:-1][words.counts() > 0]] = True
-    starts = np.flatnonzero(first)
-    place = row_sequence(np.diff(np.append(starts, len(first))))
-    cuts = np.flatnonzero(place % WRAP == 0)
-    lines = mix(np.add.reduceat(mix(words.hashes + (place % WRAP).astype(np.uint64)), cuts))
+    cuts = _wrapped(data, words)
+    place = row_sequence(np.diff(np.append(cuts, len(words.hashes)))).astype(np.uint64)
+    lines = mix(np.add.reduceat(mix(words.hashes + place), cuts))
     # Order and repeats count: each line's hash is weighed with its position.
     rows = np.searchsorted(cuts, words.rows)
     place = row_sequence(np.diff(rows)).astype(np.uint64)
@@ -110,23 +130,24 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .groupBy("key").agg(F.flatten(F.collect_list("windows")).alias("windows")))
 
 
-def _without(text: bytes, windows: np.ndarray) -> tuple[bytes, int]:
+def _without(text: str, windows: np.ndarray) -> tuple[str, int]:
     """Remove the wrapped lines that windows starting at the given lines cover; count the words removed."""
-    gone = set((windows[:, None] + np.arange(WINDOW)).ravel().tolist())
-    kept, number, removed = [], 0, 0
-    for line in text.split(b"\n"):
-        words = line.split()
-        parts = range(number, number + -(-len(words) // WRAP))
-        number = parts.stop
-        left = [p for p in parts if p not in gone]
-        if len(left) == len(parts):
+    data, offsets = text_bytes(pa.array([text]))
+    words = split_words(data, offsets)
+    cuts = _wrapped(data, words)
+    lines = np.zeros(len(cuts), bool)
+    lines[(windows[:, None] + np.arange(WINDOW)).ravel()] = True
+    gone = np.repeat(lines, np.diff(np.append(cuts, len(words.hashes))))
+    kept, at = [], 0
+    for line in text.encode().split(b"\n"):
+        own = line.split()
+        drop = gone[at:at + len(own)]
+        at += len(own)
+        if not drop.any():
             kept.append(line)
-            continue
-        own = [w for p in left for w in words[(p - parts.start) * WRAP:(p - parts.start + 1) * WRAP]]
-        removed += len(words) - len(own)
-        if own:
-            kept.append(b" ".join(own))
-    return b"\n".join(kept), removed
+        elif not drop.all():
+            kept.append(b" ".join(w for w, g in zip(own, drop) if not g))
+    return b"\n".join(kept).decode(), int(gone.sum())
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -146,8 +167,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
             texts, removed = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
             windows = batch.column("windows")
             for k in np.flatnonzero(windows.is_valid().to_numpy(zero_copy_only=False)):
-                text, removed[k] = _without(texts[k].encode(), np.array(windows[k].as_py()))
-                texts[k] = text.decode()
+                texts[k], removed[k] = _without(texts[k], np.array(windows[k].as_py()))
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("others"), pa.array(removed)], ["text", "others", "words_removed"])
 
     others = F.struct(*(F.col(c) for c in docs.columns if c != text_column), F.lit(0).alias("_"))

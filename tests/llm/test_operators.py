@@ -75,6 +75,18 @@ def test_repeated_passages_keep_their_first_place(spark, odd):
     assert got.count() == docs.count()
 
 
+def test_repeated_passages_inside_paragraphs(spark):
+    text = lambda name, n: " ".join(f"{name}{k * k % 97}" for k in range(n))
+    passage = text("p", 55)
+    docs = documents(spark, [(1, f"{text('a', 30)} {passage} {text('b', 20)}"), (2, f"{text('c', 41)} {passage} {text('d', 33)}"),
+                             (3, f"{text('e', 90)}\n{text('f', 17)}"), (4, "again " * 500)])
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got[1].words_removed == got[3].words_removed == 0
+    assert 30 <= got[2].words_removed <= 55
+    left = got[2].text.split()
+    assert left[:41] == text("c", 41).split() and left[-33:] == text("d", 33).split()
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     rng = np.random.default_rng(0)
     prints = rng.integers(0, 1 << 62, 3000, dtype=np.uint64)
