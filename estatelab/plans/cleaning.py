@@ -15,7 +15,8 @@ and its result is joined back to every invalid row, so repeats are kept.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,6 +154,32 @@ def nearest_donor_rows(rep: Repair) -> DataFrame:
                     "donor_ingested_at", "score")
 
 
+def donor_ties(rep: Repair) -> DataFrame:
+    """Each invalid row's donor with its values, and how many different valid rows tied for it.
+
+    Rows tie when score (at 9 decimals), listing_id and ingested_at are equal; the one
+    with the smallest values, in column order, is the donor.
+    """
+    rows = materialize(rep.matched.withColumn("row", F.monotonically_increasing_id()))
+    tied = rep.donor_rows.select(*[F.col(k).alias(f"tied_{k}") for k in rep.key_cols],
+                                 *[F.col(c).alias(f"tied_{c}") for c in rep.cols]).distinct()
+    own = {c: F.when(cells.bad(rows, c), 0.0).otherwise(zscore(c, rep.stats[c])) for c in rep.usable}
+
+    def score(prefix: str) -> Column:
+        other = {c: (F.col(f"{prefix}_{c}") - rep.stats[c].mean) / rep.stats[c].stddev for c in own}
+        total = lambda terms: reduce(add, terms)
+        length = F.sqrt(total([F.when(cells.bad(rows, c), 0.0).otherwise(other[c] * other[c]) for c in own]))
+        cosine = total([own[c] * other[c] for c in own]) / F.sqrt(total([v * v for v in own.values()])) / F.nullif(length, F.lit(0.0))
+        return F.floor(cosine * 1e9 + 0.5)
+
+    counts = rows.join(tied, [F.col(f"donor_{k}") == F.col(f"tied_{k}") for k in rep.key_cols]) \
+        .where(score("tied") == score("donor")).groupBy("row").agg(F.count(F.lit(1)).alias("tied_rows")) if own else \
+        rows.select("row", F.lit(0).cast("long").alias("tied_rows")).limit(0)
+    return rows.join(counts, "row", "left").select(
+        "listing_id", "ingested_at", F.col("donor_listing_id").alias("donor_id"), "donor_ingested_at",
+        F.coalesce("tied_rows", F.lit(0)).cast("long").alias("tied_rows"), *[f"donor_{c}" for c in rep.cols])
+
+
 def repair_log_rows(rep: Repair) -> DataFrame:
     """One row per bad cell of each invalid row: old value, donor and copied value."""
     m = rep.matched
