@@ -1,48 +1,48 @@
-"""Cosine similarity scoring and the exact nearest-donor search.
+"""Cosine similarity scoring and the nearest-donor search.
 
 ``nearest_donor`` is a top-1 similarity join: for every query vector it finds
 the donor with the highest cosine.  Each query may leave some dimensions out
-(its bad cells), and the donor's length is taken over the same dimensions, so
-donor vectors cannot be normalized once in advance.
+(its bad cells), and the donor's length is taken over the same dimensions.
 
 Plan
 ----
-1. Queries are hashed into ``na`` tiles and donors into ``nb`` tiles; every
-   query row is replicated to the ``nb`` tile pairs of its query tile and
-   every donor to the ``na`` tile pairs of its donor tile.  Shuffle volume is
-   ``queries * nb + donors * na``; ``na`` and ``nb`` are chosen from the two
-   counts so that each tile pair holds about ``target_cells`` scores and the
-   shuffle is balanced between the two sides.
-2. ``cogroup(...).applyInPandas`` scores a tile pair.  Queries with the same
-   usable dimensions share each donor's masked length, so per pattern the
-   work is one matrix product ``Q @ G.T`` scaled by a vector, in chunks of
-   queries so memory stays bounded whatever the tile sizes.  Only donors
-   within a few rounding steps of a row's best are scored exactly.
-   Scores are compared after rounding to ``decimals`` places; ties go to the
-   donor that sorts first by the ordering columns, then by its values.
-   Undefined scores (a zero length) never win.
-3. Tile winners are reduced per query with a window over at most ``nb`` rows.
-
-The search is exact, so total work is ``queries * donors * dims``; tiling
-bounds memory per task and spreads the work evenly, a skewed key cannot
-concentrate it.
+1. Donors that are equal in every value become one.  A sample of about
+   ``4 * sqrt(donors)`` directions serves as centres; every donor joins the
+   group of its nearest centre, and each group keeps its radius.
+2. Every query is scored against the few groups whose centres are most similar
+   to it.  This gives its score to beat.
+3. It is then scored against every group that can still reach that score.  With
+   centre ``c`` and radius ``r``, a donor's angle to the centre is at most
+   ``asin(r / |c|)``, lengths taken over the query's usable dimensions.  So no
+   better or tied donor is missed, and most donors are never scored.
+
+The approximate search stops after step 2, except for queries without a result.
+Centres follow the density of the donors, so groups stay near ``sqrt(donors) / 4``
+members; larger ones are split.  Scores are compared after rounding; ties go to
+the donor that sorts first by the ordering columns, then by its values.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from estatelab.functions.vectors import cosine_to_constant
+from estatelab.operators.joins import materialize
 from estatelab.session import ship_package
 
-DEFAULT_TARGET_CELLS = 16_000_000
-CHUNK_CELLS = 4_000_000
+CHUNK_CELLS = 4_000_000   # scores held at once
+GROUP_DONORS = 100_000    # larger groups are split
+TILE_GROUPS = 16          # groups in a bundle, scored in one call
+TILE_QUERIES = 100_000    # queries that may meet them there
+SLACK = 1e-7              # covers rounding of scores and of angles
 
 
 def cosine_to_query(df: DataFrame, cols, query, out: str = "score") -> DataFrame:
@@ -52,242 +52,208 @@ def cosine_to_query(df: DataFrame, cols, query, out: str = "score") -> DataFrame
     return df.withColumn(out, cosine_to_constant([F.col(c) for c in cols], list(query)))
 
 
-def tile_counts(n_queries: int, n_donors: int, target_cells: int, min_groups: int = 1) -> tuple[int, int]:
-    """Query and donor tile counts for a balanced, memory-bounded tiling."""
-    if n_queries <= 0 or n_donors <= 0:
-        return 1, 1
-    groups = max(min_groups, math.ceil(n_queries * n_donors / target_cells))
-    na = max(1, min(n_queries, round(math.sqrt(groups * n_queries / n_donors))))
-    nb = max(1, min(n_donors, math.ceil(groups / na)))
-    return na, nb
+def _matrix(table: pa.Table | pa.RecordBatch, prefix: str, n: int) -> np.ndarray:
+    """Columns prefix0, prefix1, ... as a matrix; null becomes NaN."""
+    return np.column_stack([table.column(f"{prefix}{i}").to_numpy(zero_copy_only=False) for i in range(n)]).astype(float)
 
 
-def _best_in_tile_factory(key_cols, order_cols, n_dims, n_payload, decimals):
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@dataclass(frozen=True)
+class DonorGroups:
+    """Centres (unit vectors) of groups of donors, and how far from them members lie."""
+    centres: np.ndarray
+    radii: np.ndarray
+
+    def cosines(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's cosine with every centre, and whether a member may reach the query's floor.
+
+        NaN marks dimensions that a query leaves out; a query without length reaches nothing.
+        """
+        usable = ~np.isnan(queries)
+        filled = np.where(usable, queries, 0.0)
+        lengths = np.linalg.norm(filled, axis=1, keepdims=True)
+        products = filled / np.where(lengths > 0, lengths, 1.0) @ self.centres.T
+        squares = usable.astype(float) @ (self.centres ** 2).T
+        # cos(a + b) = cos a cos b - sin a sin b, times the centre's length; a: floor, b: spread of the group.
+        inside = squares - self.radii ** 2
+        floors = floors[:, None]
+        least = floors * np.sqrt(np.maximum(inside, 0.0)) - np.sqrt(1 - np.minimum(floors ** 2, 1.0)) * self.radii
+        may = (products >= least - SLACK) | (inside <= SLACK) | (floors <= 0)
+        return products / np.sqrt(np.maximum(squares, 1e-12)), may & (lengths > 0)
+
+
+def _ranks(table: pa.Table, columns: list[str]) -> np.ndarray:
+    """Each row's place when the table is sorted by the columns."""
+    ranks = np.empty(table.num_rows, np.int64)
+    ranks[pc.sort_indices(table, [(c, "ascending") for c in columns]).to_numpy()] = np.arange(table.num_rows)
+    return ranks
+
+
+def best_donors(queries: np.ndarray, donors: np.ndarray, decimals: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best donor (-1: none) and its cosine; the first of tied donors wins."""
     scale = float(10 ** decimals)
-    # Candidates within this much of a row's best (in score units) are scored
-    # exactly; it covers the rounding step plus floating-point slack.
-    window = 4.0 / scale
-
-    def best(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        out_cols = (list(key_cols) + [f"donor_{c}" for c in order_cols] + ["score", "rscore"]
-                    + [f"__p{j}" for j in range(n_payload)])
-        if q.empty or d.empty:
-            return pd.DataFrame({c: [] for c in out_cols})
-        # Ties beyond the ordering columns go to the donor with the smallest values.
-        pay = np.vstack(d["__payload"].to_numpy()).astype(np.float64).reshape(len(d), n_payload)
-        keys = [pay[:, j] for j in reversed(range(n_payload))] + [d[c].to_numpy() for c in reversed(order_cols)]
-        order = np.lexsort(keys)
-        d = d.iloc[order].reset_index(drop=True)
-        pay = pay[order]
-        G = np.vstack(d["__vec"].to_numpy()).astype(np.float64).reshape(len(d), n_dims)
-        G2 = G * G
-        Q = np.vstack(q["__vec"].to_numpy()).astype(np.float64).reshape(len(q), n_dims)
-        W = ~np.isnan(Q)
-        Qz = np.where(W, Q, 0.0)
-        qn = np.sqrt((Qz * Qz).sum(axis=1))
-        best_idx = np.full(len(q), -1, dtype=np.int64)
-        best_r = np.full(len(q), -np.inf)
-        best_s = np.full(len(q), np.nan)
-        # Queries with the same usable dimensions share each donor's masked length.
-        patterns, inverse = np.unique(W, axis=0, return_inverse=True)
-        for p_i, mask in enumerate(patterns):
-            rows_p = np.nonzero((inverse.reshape(-1) == p_i) & (qn > 0))[0]
-            if rows_p.size == 0:
-                continue
-            dn = np.sqrt(G2[:, mask].sum(axis=1))
-            usable = np.nonzero(dn > 0)[0]
-            if usable.size == 0:
-                continue
-            Gu = G[usable][:, mask]
-            inv_dn = 1.0 / dn[usable]
-            step = max(1, CHUNK_CELLS // usable.size)
-            for start in range(0, rows_p.size, step):
-                rows = rows_p[start:start + step]
-                t = Qz[rows][:, mask] @ Gu.T          # dot products
-                t *= inv_dn                            # / donor length; query length is per row
-                top = t.max(axis=1)
-                thr = top - window * qn[rows]
-                ci, cj = np.nonzero(t >= thr[:, None])
-                exact = np.clip(t[ci, cj] / qn[rows][ci], -1.0, 1.0)
-                ranked = np.floor(exact * scale + 0.5)
-                # Per row: highest rounded score, then first donor in order.
-                pick = np.lexsort((cj, -ranked, ci))
-                first = np.ones(pick.size, dtype=bool)
-                first[1:] = ci[pick][1:] != ci[pick][:-1]
-                sel = pick[first]
-                r_rows = rows[ci[sel]]
-                best_idx[r_rows] = usable[cj[sel]]
-                best_r[r_rows] = ranked[sel]
-                best_s[r_rows] = exact[sel]
-        found = best_idx >= 0
-        if not found.any():
-            return pd.DataFrame({c: [] for c in out_cols})
-        qf = q.loc[found, list(key_cols)].reset_index(drop=True)
-        pick = best_idx[found]
-        res = {c: qf[c] for c in key_cols}
-        for c in order_cols:
-            res[f"donor_{c}"] = d[c].to_numpy()[pick]
-        res["score"] = best_s[found]
-        res["rscore"] = best_r[found].astype(np.int64)
-        payload = pay[pick]
-        for j in range(n_payload):
-            res[f"__p{j}"] = payload[:, j]
-        return pd.DataFrame(res)
-
-    return best
-
-
-def _prepare(queries: DataFrame, donors: DataFrame, key_cols, query_dims, donor_dims, order_cols,
-             payload_cols):
-    """Queries with ``__vec`` (NaN where unusable) and donors with ``__vec``/``__payload``/``__h``."""
-    qvec = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in query_dims])
-    q = queries.select(*key_cols, qvec.alias("__vec"), F.xxhash64(*key_cols).alias("__h"))
-    dvec = F.array(*[F.col(c).cast("double") for c in donor_dims])
-    payload = F.array(*[F.col(c).cast("double") for c in payload_cols])
-    # Donors are spread over tiles by a hash of the whole row (deterministic on retry).
-    tie = F.xxhash64(*order_cols, *donor_dims, *payload_cols)
-    d = donors.select(*order_cols, dvec.alias("__vec"), payload.alias("__payload"), tie.alias("__h"))
-    return q, d
-
-
-def _score_groups(q: DataFrame, d: DataFrame, queries: DataFrame, donors: DataFrame, key_cols, order_cols,
-                  n_dims, payload_cols, decimals) -> DataFrame:
-    """Cogroup on ``__tile`` and keep each query's best donor over all its groups."""
-    key_fields = [queries.schema[c] for c in key_cols]
-    order_fields = [T.StructField(f"donor_{c}", donors.schema[c].dataType) for c in order_cols]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields] + order_fields + [
-            T.StructField("score", T.DoubleType()),
-            T.StructField("rscore", T.LongType())]
-        + [T.StructField(f"__p{j}", T.DoubleType()) for j in range(len(payload_cols))])
-    fn = _best_in_tile_factory(key_cols, order_cols, n_dims, len(payload_cols), decimals)
-    winners = (q.select(*key_cols, "__vec", "__tile").groupBy("__tile")
-               .cogroup(d.select(*order_cols, "__vec", "__payload", "__tile").groupBy("__tile"))
-               .applyInPandas(fn, schema))
-    rank = Window.partitionBy(*key_cols).orderBy(
-        F.desc("rscore"), *[F.asc(f"donor_{c}") for c in order_cols],
-        *[F.asc(f"__p{j}") for j in range(len(payload_cols))])
-    best = winners.withColumn("__rank", F.row_number().over(rank)).where(F.col("__rank") == 1)
-    return best.select(
-        *key_cols, *[f"donor_{c}" for c in order_cols], "score",
-        *[F.col(f"__p{i}").alias(f"donor_{c}") for i, c in enumerate(payload_cols)])
+    best, scores = np.full(len(queries), -1), np.full(len(queries), np.nan)
+    usable = ~np.isnan(queries)
+    filled = np.where(usable, queries, 0.0)
+    lengths = np.sqrt((filled * filled).sum(axis=1))
+    own, squares = np.flatnonzero(lengths > 0), (donors * donors).T
+    step = max(1, CHUNK_CELLS // max(1, len(donors)))
+    for at in range(0, len(own) if len(donors) else 0, step):
+        rows = own[at:at + step]
+        donor_lengths = np.sqrt(usable[rows].astype(float) @ squares)  # over each query's usable dimensions
+        with np.errstate(invalid="ignore", divide="ignore"):
+            cosines = filled[rows] @ donors.T / donor_lengths / lengths[rows, None]
+        cosines[donor_lengths == 0] = -np.inf
+        # Only candidates within a few rounding steps of the best are rounded.
+        row, donor = np.nonzero((cosines >= cosines.max(axis=1, keepdims=True) - 4 / scale) & (donor_lengths > 0))
+        close = np.clip(cosines[row, donor], -1.0, 1.0)
+        order = np.lexsort((donor, -np.floor(close * scale + 0.5), row))
+        first = order[np.unique(row[order], return_index=True)[1]]
+        best[rows[row[first]]], scores[rows[row[first]]] = donor[first], close[first]
+    return best, scores
+
+
+def _group_donors(donors: DataFrame, n_dims: int, n_donors: int) -> tuple[DataFrame, DonorGroups]:
+    """Donors (v0, v1, ... and other columns) with their group, and the groups."""
+    spark = donors.sparkSession
+    vector = [f"v{i}" for i in range(n_dims)]
+    wanted = math.ceil(4 * math.sqrt(max(1, n_donors)))
+    digest = F.xxhash64(*vector)
+    sample = (donors.select(*vector).where(F.pmod(digest, F.lit(max(1, n_donors // (2 * wanted)))) == 0)
+              .distinct().orderBy(digest, *vector).limit(wanted).toArrow())
+    if not sample.num_rows:
+        sample = donors.select(*vector).limit(1).toArrow()
+    units = _units(_matrix(sample, "v", n_dims)) if sample.num_rows else np.ones((1, n_dims))
+    # Similar centres get neighbouring numbers, so a query meets its groups in few bundles.
+    near = np.concatenate([(units[at:at + 1000] @ units[::TILE_GROUPS].T).argmax(axis=1) for at in range(0, len(units), 1000)])
+    centres = spark.sparkContext.broadcast(units[np.argsort(near, kind="stable")])
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, CHUNK_CELLS // len(centres.value))
+        for batch in batches:
+            units = _units(_matrix(batch, "v", n_dims))
+            group = np.concatenate([(units[at:at + step] @ centres.value.T).argmax(axis=1) for at in range(0, len(units), step)] or [np.empty(0, int)])
+            away = np.linalg.norm(units - centres.value[group], axis=1)
+            yield batch.append_column("group", pa.array(group.astype(np.int64))).append_column("away", pa.array(away))
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in donors.schema)
+    grouped = materialize(donors.mapInArrow(assign, f"{kinds}, group long, away double"))
+    # One row per centre comes to the driver.
+    found = grouped.groupBy("group").agg(F.max("away").alias("away"), F.count(F.lit(1)).alias("size")).orderBy("group").toArrow()
+    group, away, size = (found.column(c).to_numpy() for c in ("group", "away", "size"))
+    pieces = -(-size // GROUP_DONORS)
+    first = np.cumsum(pieces) - pieces
+    places = spark.createDataFrame(list(zip(group.tolist(), first.tolist(), pieces.tolist())), "group long, first long, pieces long")
+    tiled = grouped.join(F.broadcast(places), "group").withColumn("group", F.col("first") + F.pmod(digest, F.col("pieces")))
+    return tiled.drop("first", "pieces", "away"), DonorGroups(np.repeat(centres.value[group], pieces, axis=0), np.repeat(away, pieces))
 
 
 def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims, donor_dims,
-                  order_cols, payload_cols, n_queries: int | None = None,
-                  n_donors: int | None = None, decimals: int = 9,
-                  target_cells: int = DEFAULT_TARGET_CELLS) -> DataFrame:
+                  order_cols, payload_cols, n_queries: int | None = None, n_donors: int | None = None,
+                  decimals: int = 9, probes: int = 4, exact: bool = True) -> DataFrame:
     """Best donor for each query by cosine over the query's usable dimensions.
 
     ``queries``: ``key_cols`` identify a query (unique per row); ``query_dims``
     are its scaled values, null or NaN where a dimension is unusable.
     ``donors``: ``donor_dims`` are scaled values (no nulls), ``order_cols`` are
     long columns ranking tied donors (lowest first) and ``payload_cols`` are
-    doubles copied from the winner.
+    doubles copied from the winner.  ``probes`` groups give a query its score to
+    beat; without ``exact``, the best donor of these groups is the result.
 
     Returns ``key_cols``, ``donor_<order col>``, ``score`` and
     ``donor_<payload col>`` for every query that has a defined best score.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    key_cols, order_cols = list(key_cols), list(order_cols)
     if len(query_dims) != len(donor_dims):
         raise ValueError("query and donor dimensions differ")
-    if n_queries is None:
-        n_queries = queries.count()
-    if n_donors is None:
-        n_donors = donors.count()
-    na, nb = tile_counts(n_queries, n_donors, target_cells, spark.sparkContext.defaultParallelism)
-    q, d = _prepare(queries, donors, key_cols, query_dims, donor_dims, order_cols, payload_cols)
-    q = (q.withColumn("__dt", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
-         .withColumn("__tile", F.pmod("__h", F.lit(na)) * nb + F.col("__dt")))
-    d = (d.withColumn("__qt", F.explode(F.sequence(F.lit(0), F.lit(na - 1))))
-         .withColumn("__tile", F.col("__qt") * nb + F.pmod("__h", F.lit(nb))))
-    return _score_groups(q, d, queries, donors, key_cols, order_cols, len(query_dims), payload_cols, decimals)
-
-
-def _signatures(vec_cols, planes: np.ndarray, bands: int, bits: int, masked: bool):
-    """One bucket id per band: the signs of the vector's projections on ``bits`` hyperplanes."""
-    structs = []
-    for b in range(bands):
-        code = F.lit(0)
-        for k in range(bits):
-            h = planes[b * bits + k]
-            terms = []
-            for c, w in zip(vec_cols, h):
-                v = F.col(c).cast("double")
-                v = F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v) if masked else v
-                terms.append(v * F.lit(float(w)))
-            proj = terms[0]
-            for t in terms[1:]:
-                proj = proj + t
-            code = code + F.when(proj >= 0, F.lit(1 << k)).otherwise(F.lit(0))
-        structs.append(F.struct(F.lit(b).alias("__band"), (F.lit(b << bits) + code).alias("__block")))
-    return F.inline(F.array(*structs))
-
-
-def approx_nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims, donor_dims,
-                         order_cols, payload_cols, bands: int = 4, bits: int | None = None, seed: int = 17,
-                         bucket_donors: int = 5_000, block_donors: int = 20_000, block_queries: int = 1_000,
-                         n_donors: int | None = None, decimals: int = 9) -> DataFrame:
-    """A near-best donor per query without scoring every donor (random-hyperplane LSH).
-
-    Each band assigns rows to one of ``2**bits`` buckets by the signs of
-    their projections on random hyperplanes; a query is scored exactly
-    against the donors that share any of its ``bands`` buckets, with the same
-    tiled kernel as the exact search.  A bucket holding many rows is split
-    into tiles on both sides (tile counts come from a bucket-size table of at
-    most ``bands * 2**bits`` rows), so a hot bucket never lands on one task.
-    Queries whose buckets hold no usable donor fall back to the exact search,
-    so every query that has a donor gets one.  Without ``bits``, buckets are
-    sized to hold about ``bucket_donors`` donors each, so the work per query
-    stays near ``bands * bucket_donors`` as the table grows.
-    """
     spark = queries.sparkSession
     ship_package(spark)
-    key_cols, order_cols = list(key_cols), list(order_cols)
-    if bits is None:
-        n_donors = donors.count() if n_donors is None else n_donors
-        bits = max(1, math.ceil(math.log2(max(2, n_donors / bucket_donors))))
-    planes = np.random.default_rng(seed).normal(size=(bands * bits, len(query_dims)))
-    q, d = _prepare(queries, donors, key_cols, query_dims, donor_dims, order_cols, payload_cols)
-    q = q.join(queries.select(*key_cols, _signatures(query_dims, planes, bands, bits, True)), key_cols)
-    d = donors.select(*order_cols, *donor_dims, *payload_cols,
-                      _signatures(donor_dims, planes, bands, bits, False)).select(
-        *order_cols, F.array(*[F.col(c).cast("double") for c in donor_dims]).alias("__vec"),
-        F.array(*[F.col(c).cast("double") for c in payload_cols]).alias("__payload"),
-        F.xxhash64(*order_cols, *donor_dims, *payload_cols).alias("__h"), "__block")
-    from estatelab.operators.joins import join_small, materialize
-    q, d = materialize(q), materialize(d)
-    # Tile counts per bucket: a table of at most bands * 2**bits rows, broadcast while that is small.
-    tiles = (d.groupBy("__block").agg(F.count(F.lit(1)).alias("__nd"))
-             .join(q.groupBy("__block").agg(F.count(F.lit(1)).alias("__nq")), "__block", "outer")
-             .fillna(0)
-             .select("__block",
-                     F.greatest(F.lit(1), F.ceil(F.col("__nd") / F.lit(block_donors))).cast("int").alias("__dn"),
-                     F.greatest(F.lit(1), F.ceil(F.col("__nq") / F.lit(block_queries))).cast("int").alias("__qn")))
-    tiles = materialize(tiles)
-    widths = tiles.agg(F.max("__dn").alias("dn"), F.max("__qn").alias("qn")).first()
-    width = int(widths["dn"] or 1) * int(widths["qn"] or 1)
-    n_tiles = tiles.count()
-    d = (join_small(d, tiles, "__block", small_rows=n_tiles)
-         .withColumn("__qi", F.explode(F.sequence(F.lit(0), F.col("__qn") - 1)))
-         .withColumn("__tile", (F.col("__block") * width + F.col("__qi") * F.col("__dn")
-                                + F.pmod("__h", F.col("__dn"))).cast("long")))
-    q = (join_small(q, tiles, "__block", small_rows=n_tiles)
-         .withColumn("__di", F.explode(F.sequence(F.lit(0), F.col("__dn") - 1)))
-         .withColumn("__tile", (F.col("__block") * width + F.pmod("__h", F.col("__qn")) * F.col("__dn")
-                                + F.col("__di")).cast("long")))
-    found = materialize(
-        _score_groups(q, d, queries, donors, key_cols, order_cols, len(query_dims), payload_cols, decimals))
-    rest = materialize(queries.join(found.select(*key_cols), key_cols, "left_anti"))
-    n_rest = rest.count()
-    if n_rest == 0:
-        return found
-    exact = nearest_donor(rest, donors, key_cols=key_cols, query_dims=query_dims, donor_dims=donor_dims,
-                          order_cols=order_cols, payload_cols=payload_cols, n_queries=n_rest,
-                          n_donors=n_donors, decimals=decimals)
-    return found.unionByName(exact)
+    n_queries = queries.count() if n_queries is None else n_queries
+    n_donors = donors.count() if n_donors is None else n_donors
+    n_dims, n_keys = len(query_dims), len(key_cols)
+    keys, vector = [f"k{i}" for i in range(n_keys)], [f"v{i}" for i in range(n_dims)]
+    order, payload = [f"o{i}" for i in range(len(order_cols))], [f"p{i}" for i in range(len(payload_cols))]
+
+    def renamed(df: DataFrame, cols, names, kind: str | None = None) -> list:
+        return [(F.col(c).cast(kind) if kind else F.col(c)).alias(n) for c, n in zip(cols, names)]
+
+    rows = donors.select(*renamed(donors, donor_dims, vector, "double"), *renamed(donors, payload_cols, payload, "double"),
+                         F.struct(*renamed(donors, order_cols, order, "long")).alias("order"))
+    rows = rows.where(F.greatest(*[F.abs(c) for c in vector], F.lit(0.0)) > 0)  # a donor without length has no score
+    distinct = rows.groupBy(*vector, *payload).agg(F.min("order").alias("order")).select(*vector, *payload, "order.*")
+    members, groups = _group_donors(distinct, n_dims, n_donors)
+    shared = spark.sparkContext.broadcast(groups)
+    # Very many queries are dealt to several tasks for each group.
+    parts = math.ceil(max(1, n_queries) / TILE_QUERIES)
+    members = members.withColumn("bundle", F.floor(F.col("group") / TILE_GROUPS)).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    asked = queries.select(*renamed(queries, key_cols, keys), *renamed(queries, query_dims, vector, "double"))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+    asked = asked.repartition(max(parts, spark.sparkContext.defaultParallelism), *keys)
+    key_kinds = ", ".join(f"{k} {asked.schema[k].dataType.simpleString()}" for k in keys)
+    visit_kinds = f"{key_kinds}, {', '.join(f'{v} double' for v in vector)}, part int, bundle long, groups long"
+    result_kinds = ", ".join([key_kinds, "rounded long", *(f"{o} long" for o in order), *(f"{p} double" for p in payload), "score double"])
+
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query once for every bundle with groups that it must be scored against; these are bits."""
+        step = max(1, CHUNK_CELLS // max(1, len(shared.value.radii)))
+        for batch in batches:
+            for at in range(0, batch.num_rows, step):
+                some = batch.slice(at, step)
+                known = "floor" in some.schema.names
+                floors = some.column("floor").fill_null(-1.0).to_numpy(zero_copy_only=False) if known else np.ones(some.num_rows)
+                cosines, may = shared.value.cosines(_matrix(some, "v", n_dims), floors)
+                if known:
+                    chosen = may
+                else:
+                    count = min(probes, cosines.shape[1])
+                    chosen = np.zeros(cosines.shape, bool)
+                    np.put_along_axis(chosen, np.argpartition(-cosines, count - 1, axis=1)[:, :count], True, axis=1)
+                chosen = np.pad(chosen, ((0, 0), (0, -chosen.shape[1] % TILE_GROUPS)))
+                bits = chosen.reshape(len(chosen), -1, TILE_GROUPS) @ (1 << np.arange(TILE_GROUPS))
+                row, bundle = np.nonzero(bits)
+                for cut in range(0, len(row), 100_000):
+                    rows, bundles = row[cut:cut + 100_000], bundle[cut:cut + 100_000]
+                    taken = some.select([*keys, *vector, "part"]).take(pa.array(rows))
+                    yield taken.append_column("bundle", pa.array(bundles)).append_column("groups", pa.array(bits[rows, bundles]))
+
+    def score(asked: pa.Table, members: pa.Table) -> pa.Table:
+        members = members.sort_by([(c, "ascending") for c in ("group", *order, *payload)])
+        vectors, donors, group_of = _matrix(asked, "v", n_dims), _matrix(members, "v", n_dims), members.column("group").to_numpy()
+        wanted, rounded = asked.column("groups").to_numpy(), np.full(asked.num_rows, -np.inf)
+        best, scores = np.full(asked.num_rows, -1), np.full(asked.num_rows, np.nan)
+        rank = _ranks(members, [*order, *payload])
+        for group in np.unique(group_of):
+            rows = np.flatnonzero(wanted >> (group % TILE_GROUPS) & 1)
+            first, last = np.searchsorted(group_of, [group, group + 1])
+            donor, cosine = best_donors(vectors[rows], donors[first:last], decimals)
+            value = np.where(donor >= 0, np.floor(cosine * 10.0 ** decimals + 0.5), -np.inf)
+            wins = (value > rounded[rows]) | ((value == rounded[rows]) & (donor >= 0) & (rank[donor + first] < rank[best[rows]]))
+            rows = rows[wins]
+            best[rows], scores[rows], rounded[rows] = donor[wins] + first, cosine[wins], value[wins]
+        found = np.flatnonzero(best >= 0)
+        rounded = rounded[found].astype(np.int64)
+        donor = members.select([*order, *payload]).take(pa.array(best[found]))
+        return pa.Table.from_arrays([*asked.select(keys).take(pa.array(found)).columns, pa.array(rounded), *donor.columns, pa.array(scores[found])],
+                                    names=[*keys, "rounded", *order, *payload, "score"])
+
+    def search(asked: DataFrame) -> DataFrame:
+        """The best donor of each query over all groups that it visits."""
+        scored = (asked.mapInArrow(visits, visit_kinds).groupBy("bundle", "part")
+                  .cogroup(members.groupBy("bundle", "part")).applyInArrow(score, result_kinds))
+        top = F.min(F.struct((-F.col("rounded")).alias("rank"), *order, *payload, "score")).alias("top")
+        return scored.groupBy(*keys).agg(top).select(*keys, "top.*")
+
+    found = materialize(search(asked))
+    if exact:
+        found = search(asked.join(found.select(*keys, F.col("score").alias("floor")), keys, "left"))
+    else:
+        rest = asked.join(found, keys, "left_anti").withColumn("floor", F.lit(-2.0))
+        found = found.unionByName(search(rest))
+    return found.select(*[F.col(k).alias(c) for k, c in zip(keys, key_cols)],
+                        *[F.col(o).alias(f"donor_{c}") for o, c in zip(order, order_cols)], "score",
+                        *[F.col(p).alias(f"donor_{c}") for p, c in zip(payload, payload_cols)])
 
 
 def top_k_to_query(df: DataFrame, dims, query, k: int, order_cols, decimals: int = 9,

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelab.functions import cells
-from estatelab.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
+from estatelab.operators.joins import materialize
 from estatelab.operators.scaling import ColumnStats, collect_stats, zscore
-from estatelab.operators.similarity import approx_nearest_donor, nearest_donor
+from estatelab.operators.similarity import nearest_donor
 from estatelab.plans.listings import (CODED, CODES, SPLIT_SEED, TRAIN_FRACTION, coded_listings,
                                       listing_codes, read_listings)
 from estatelab.functions.split import side as keyed_side
@@ -94,15 +94,9 @@ class Repair:
             *[self._key_as_long(c).alias(f"__o_{c}") for c in self.key_cols],
             *[zscore(c, self.stats[c]).alias(f"__z_{c}") for c in usable], *self.cols)
         zcols = [f"__z_{c}" for c in usable]
-        if self.approximate:
-            found = approx_nearest_donor(
-                qrows, donors, key_cols=["__qid"], query_dims=zcols, donor_dims=zcols,
-                order_cols=order, payload_cols=list(self.cols), n_donors=n_donors)
-        else:
-            found = nearest_donor(
-                qrows, donors, key_cols=["__qid"], query_dims=zcols, donor_dims=zcols,
-                order_cols=order, payload_cols=list(self.cols),
-                n_queries=qrows.count(), n_donors=n_donors)
+        found = nearest_donor(
+            qrows, donors, key_cols=["__qid"], query_dims=zcols, donor_dims=zcols, order_cols=order,
+            payload_cols=list(self.cols), n_donors=n_donors, exact=not self.approximate)
         # Materialized: the winners (one row per distinct invalid vector) feed the
         # repaired table, the log and the summary without re-running the search.
         return materialize(
@@ -113,9 +107,6 @@ class Repair:
         """Every invalid row with its donor (null when none), repeats kept."""
         invalid = self.coded.where(~F.col("valid"))
         best = self.best
-        n = self.queries.count()
-        if n <= DEFAULT_BROADCAST_ROWS:
-            best = F.broadcast(best)
         cond = [invalid[c].eqNullSafe(best[_k(c)]) for c in self.cols]
         joined = invalid.join(best, cond, "left").drop(*[_k(c) for c in self.cols])
         return joined.withColumns({f"donor_{c}": self._key_back(c) for c in self.key_cols}) \
@@ -212,9 +203,9 @@ def nearest_donor_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_nearest_donor_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every invalid listing row, a near-best donor found without scoring every valid row.
 
-    Candidates come from random-hyperplane buckets over the scaled columns;
-    rows whose buckets hold no donor are searched exactly.  Same columns as
-    the exact search; the score is the true cosine of the donor found.
+    Only the groups of donors whose centres are most similar to a row are
+    searched.  Same columns as the exact search; the score is the true cosine
+    of the donor found.
     """
     return nearest_donor_rows(build_repair(read_listings(spark, source_dir), approximate=True))
 

@@ -15,7 +15,7 @@ Mean imputation (the donor pool's mean) is reported beside the repair as the
 baseline a similarity repair should beat.
 
 Scale: the sample and the mask are pure column expressions of the key, the
-search is the tiled donor search of the repair, and the report is one
+search is the donor search of the repair, and the report is one
 partially aggregated ``groupBy`` on eleven column names.
 """
 

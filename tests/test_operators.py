@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from estatelab.operators import profiling, relational
 from estatelab.operators.encoding import apply_codes, category_codes, value_counts
 from estatelab.operators.regression import residuals, rmse
 from estatelab.operators.scaling import collect_stats, standardize
-from estatelab.operators.similarity import cosine_to_query, tile_counts
+from estatelab.operators.similarity import DonorGroups, best_donors, cosine_to_query
 
 
 def test_codes_rank_by_frequency_then_code_point(spark):
@@ -41,11 +42,20 @@ def test_cosine_examples(spark):
     assert arr.select(cosine_arrays(F.col("l"), F.col("r")).alias("s")).first().s == pytest.approx(1.0)
 
 
-def test_tiling_is_balanced_and_bounded():
-    na, nb = tile_counts(20_000, 170_000, 2_000_000)
-    assert na * nb * 2_000_000 >= 20_000 * 170_000
-    assert 20_000 / na * 170_000 / nb <= 2_000_000 * 1.2
-    assert tile_counts(0, 10, 100) == (1, 1)
+def test_groups_of_donors_are_skipped_only_when_they_cannot_win():
+    rng = np.random.default_rng(3)
+    donors = rng.normal(size=(4000, 5))
+    units = donors / np.linalg.norm(donors, axis=1, keepdims=True)
+    centres = units[:250]
+    group = (units @ centres.T).argmax(axis=1)
+    radii = np.zeros(250)
+    np.maximum.at(radii, group, np.linalg.norm(units - centres[group], axis=1))
+    queries = rng.normal(size=(300, 5))
+    queries[np.arange(300), rng.integers(0, 5, 300)] = np.nan
+    best, scores = best_donors(queries, donors, 9)
+    _, may = DonorGroups(centres, radii).cosines(queries, scores)
+    assert may[np.arange(300), group[best]].all()
+    assert may.mean() < 0.5
 
 
 def test_profile_and_dependency(spark):

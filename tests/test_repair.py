@@ -124,7 +124,7 @@ def test_constant_column_is_left_out(spark):
     assert got.donor_id == 2 and got.score == pytest.approx(1.0)
 
 
-def test_tiled_search_matches_brute_force(spark):
+def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     n_valid, n_bad, dims = 400, 60, 5
     good = rng.integers(0, 4, size=(n_valid, dims)).astype(float)  # small integers: many ties
