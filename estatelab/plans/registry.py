@@ -55,20 +55,23 @@ def region_map(registry: DataFrame) -> DataFrame:
                    .withColumn("__rfold", fold_ascii(F.col("canon_region")))
 
 
-def canonicalize_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Canonical suburb, unit type and region spellings for every listing row."""
-    listings = read_listings(spark, source_dir).select(
-        "listing_id", "ingested_at", "suburb", "unit_type", "region_name")
-    registry = read_registry(spark, source_dir)
+def canonical_names(listings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Listings with canonical suburb, unit type and region (null when unknown), and the suburb's registry columns."""
     joined = with_registry(listings, registry)
     joined = join_small(joined.withColumn("__rfold", fold_ascii(F.col("region_name"))),
                         region_map(registry), "__rfold", "left")
     unit = F.lower(F.trim("unit_type"))
-    return joined.select(
-        "listing_id", "ingested_at", F.col("reg_suburb").alias("suburb"),
-        F.when(unit != "", unit).alias("unit_type"),
-        F.col("canon_region").alias("region_name"),
-        F.col("reg_suburb").isNotNull().alias("matched"))
+    return joined.withColumns({"suburb": F.col("reg_suburb"), "unit_type": F.when(unit != "", unit),
+                               "region_name": F.col("canon_region")}).drop("__rfold", "canon_region")
+
+
+def canonicalize_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canonical suburb, unit type and region spellings for every listing row."""
+    listings = read_listings(spark, source_dir).select(
+        "listing_id", "ingested_at", "suburb", "unit_type", "region_name")
+    return canonical_names(listings, read_registry(spark, source_dir)).select(
+        "listing_id", "ingested_at", "suburb", "unit_type", "region_name",
+        F.col("suburb").isNotNull().alias("matched"))
 
 
 def registry_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
