@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelab.llm.words import column_words, distinct, mix, order_of, row_sequence, row_sums, run_starts, slices
+from estatelab.llm.words import column_words, distinct, mix, order_of, row_sequence, row_sums, run_starts, slices, text_bytes
 from estatelab.operators.joins import materialize
 from estatelab.session import ship_package
 
@@ -35,7 +35,7 @@ LEVEL_BASE = 1.5
 HASHES = 6
 BITS = HASHES / math.log(2)
 GROUP_BYTES = 32 << 20  # text per group of counted n-grams
-MAX_FILTER_BYTES = 512 << 20
+MAX_FILTER_BYTES = 512 << 20  # of the filter are broadcast at once
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -162,28 +162,49 @@ class CountFilter:
 
     bits: np.ndarray      # packed, least significant bit first
     offsets: np.ndarray   # first bit of each range
-    sizes: np.ndarray     # bits of each range
-    counts: np.ndarray    # mean count of each level; level 0 is 0
+    sizes: np.ndarray     # bits of each range; 0 where another filter holds it
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Probe each n-gram level by level until an entry is missing."""
-        out = np.zeros(len(keys), np.int64)
-        left = np.arange(len(keys))
+        """Probe each n-gram level by level until an entry is missing; 0 outside the filter's ranges."""
+        out = np.zeros(len(keys), np.uint8)
         part = _part(keys, len(self.sizes))
-        start, size = self.offsets[part], self.sizes[part]
-        for level in range(1, len(self.counts)):
+        left = np.flatnonzero(self.sizes[part] > 0)
+        keys, start, size = keys[left], self.offsets[part[left]], self.sizes[part[left]]
+        level = 0
+        while len(left):
+            level += 1
             entry = _entry(keys, level)
             for i in range(HASHES):
                 bit = start + (_probe(entry, i) % size)
                 there = (self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
                 left, keys, start, size, entry = left[there], keys[there], start[there], size[there], entry[there]
-            if not len(left):
-                break
             out[left] = level
         return out
 
-    def estimate(self, keys: np.ndarray) -> np.ndarray:
-        return self.counts[self.levels(keys)]
+
+@dataclass(frozen=True)
+class StoredFilter:
+    """The bits of every hash range in a table, and the mean count of each level; level 0 is 0."""
+
+    ranges: DataFrame
+    sizes: np.ndarray     # bytes of each range
+    counts: np.ndarray
+
+    def parts(self, max_bytes: int) -> list[tuple[int, int]]:
+        """Neighbouring ranges, first and end, of up to `max_bytes` together or one range."""
+        cuts = [0]
+        while cuts[-1] < len(self.sizes):
+            cuts.append(cuts[-1] + max(1, int(np.searchsorted(np.cumsum(self.sizes[cuts[-1]:]), max_bytes, "right"))))
+        return list(zip(cuts, cuts[1:]))
+
+    def read(self, first: int, end: int) -> CountFilter:
+        own = np.zeros(len(self.sizes), np.int64)
+        own[first:end] = self.sizes[first:end]
+        offsets = np.cumsum(own) - own
+        bits = np.zeros(int(own.sum()), np.uint8)
+        for r in self.ranges.where(F.col("part").between(first, end - 1)).select("part", "bits").toLocalIterator():
+            bits[offsets[r["part"]]:offsets[r["part"]] + own[r["part"]]] = np.frombuffer(r["bits"], np.uint8)
+        return CountFilter(bits, 8 * offsets.astype(np.uint64), 8 * own.astype(np.uint64))
 
 
 def _entry(keys: np.ndarray, level: int) -> np.ndarray:
@@ -207,11 +228,11 @@ def _pair(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xC2B2AE3D27D4EB4F) + tokens)
 
 
-def build_filter(texts: DataFrame, groups: int, bits_per_entry: float = BITS) -> CountFilter:
+def build_filter(texts: DataFrame, groups: int) -> StoredFilter:
     """Count the training texts' words and word pairs and store the counts in a Bloom filter.
 
-    Counts are merged by hash range, and each range is written by the task that merged it;
-    the driver only strings the finished bits together.
+    Counts are merged by hash range, and each range is written by the task that merged it.
+    Every entry gets the same number of bits, so the filter grows with the n-grams.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +250,7 @@ def build_filter(texts: DataFrame, groups: int, bits_per_entry: float = BITS) ->
         counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("counts")]).astype(np.int64)
         keys, counts = distinct(keys, counts)
         levels = 1 + np.floor(np.log(counts) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
-        size = max(64, int(levels.sum() * bits_per_entry) // 64 * 64)
+        size = max(64, int(levels.sum() * BITS) // 64 * 64)
         there = np.zeros(size, bool)
         per_level = np.bincount(levels), np.bincount(levels, counts)
         for level in range(1, int(levels.max()) + 1):
@@ -242,36 +263,45 @@ def build_filter(texts: DataFrame, groups: int, bits_per_entry: float = BITS) ->
 
     dealt = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
     stored = pa.schema([("part", pa.int32()), ("bits", pa.binary()), ("grams", pa.list_(pa.int64())), ("total", pa.list_(pa.float64()))])
-    found = {r["part"]: r for r in texts.where(~F.col("held_out")).mapInArrow(deal, "part int, keys binary, counts binary").groupBy("part")
-             .applyInArrow(store, "part int, bits binary, grams array<long>, total array<double>").toLocalIterator()}
-    parts = [bytes(found[g]["bits"]) if g in found else bytes(8) for g in range(groups)]
-    depth = max([1, *(len(r["grams"]) for r in found.values())])
-    grams, total = np.zeros(depth), np.zeros(depth)
-    for r in found.values():
+    ranges = materialize(texts.where(~F.col("held_out")).mapInArrow(deal, "part int, keys binary, counts binary").groupBy("part")
+                         .applyInArrow(store, "part int, bits binary, grams array<long>, total array<double>"))
+    sizes, grams, total = np.zeros(groups, np.int64), np.zeros(256), np.zeros(256)
+    for r in ranges.select("part", F.octet_length("bits").alias("size"), "grams", "total").toLocalIterator():
+        sizes[r["part"]] = r["size"]
         grams[:len(r["grams"])] += r["grams"]
         total[:len(r["total"])] += r["total"]
-    sizes = np.array([8 * len(p) for p in parts], np.uint64)
-    return CountFilter(np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.uint64), sizes,
-                       total / np.maximum(grams, 1))
+    # A level that only false hits reach counts as its least count.
+    counts = np.where(grams > 0, total / np.maximum(grams, 1), LEVEL_BASE ** (np.arange(256) - 1.0))
+    counts[0] = 0
+    return StoredFilter(ranges, sizes, counts)
+
 
+def _levels(batch: pa.RecordBatch, counts: CountFilter) -> tuple[np.ndarray, np.ndarray]:
+    """Two levels for each token, its own and that of the pair it ends, and the rows' offsets.
 
-def _log_probabilities(batch: pa.RecordBatch, counts: CountFilter, tokens_seen: int, words_seen: int) -> np.ndarray:
-    """Log10 probability of each text."""
+    What an earlier part of the filter found is in the column `levels`.
+    """
     tokens, before, rows = _ngrams(batch)
 
     def look_up(keys: np.ndarray) -> np.ndarray:
         order = order_of(keys)
         first = run_starts(keys[order])
-        out = np.empty(len(keys))
-        out[order] = np.repeat(counts.estimate(keys[order][first]), np.diff(np.append(first, len(keys))))
+        out = np.empty(len(keys), np.uint8)
+        out[order] = np.repeat(counts.levels(keys[order][first]), np.diff(np.append(first, len(keys))))
         return out
 
-    own = look_up(tokens)
+    levels = np.column_stack([look_up(tokens), look_up(_pair(before, tokens))])
+    earlier = text_bytes(batch.column("levels"))[0]
+    return (levels + earlier.reshape(-1, 2) if len(earlier) else levels), rows
+
+
+def _log_probabilities(own: np.ndarray, pairs: np.ndarray, start: float, rows: np.ndarray, tokens_seen: int, words_seen: int) -> np.ndarray:
+    """Log10 probability of each text from the counts of its words, of its pairs and of text starts."""
     history = np.empty_like(own)
     history[1:] = own[:-1]
-    history[rows[:-1]] = counts.estimate(np.array([TEXT_START]))[0]
+    history[rows[:-1]] = start
     single = (own + ALPHA) / (tokens_seen + ALPHA * (words_seen + 1))
-    pair = (np.minimum(look_up(_pair(before, tokens)), history) + PAIR_WEIGHT * single) / (history + PAIR_WEIGHT)
+    pair = (np.minimum(pairs, history) + PAIR_WEIGHT * single) / (history + PAIR_WEIGHT)
     lengths = np.diff(rows)
     runs = -(-lengths // RUN)
     first = np.flatnonzero(row_sequence(lengths) % RUN == 0)
@@ -289,32 +319,46 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     counts) and score (log10 probability of the text).  An empty or null text is one end token.
     Rows that share an id are scored one by one.  An empty table gives no rows.
 
-    The filter is broadcast.  It takes about 9 bits for each entry; once that would pass
-    `max_filter_bytes`, entries get fewer bits and more of them are found by mistake, but
-    every n-gram stays in.
+    The filter takes about 9 bits for each entry and is broadcast.  One of more than
+    `max_filter_bytes` is sent in parts, one after another; between them the texts are
+    stored with the levels found so far.  The scores do not depend on the number of parts.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = _prepared(docs, id_column, text_column, held_out)
     groups = _groups(texts)
     statistics = word_statistics(texts, groups)
-    # Each token adds at most one pair, one word and the few levels that repeats add.
-    entries = 2.5 * max(1, statistics.tokens)
-    counts = build_filter(texts, groups, min(BITS, 8 * max_filter_bytes / entries))
-    return _scored(spark, texts, statistics, counts).withColumnRenamed("id", id_column)
+    return _scored(spark, texts, statistics, build_filter(texts, groups), max_filter_bytes).withColumnRenamed("id", id_column)
+
 
+def _scored(spark: SparkSession, texts: DataFrame, statistics: WordStatistics, stored: StoredFilter, max_filter_bytes: int) -> DataFrame:
+    tokens_seen, words_seen, count_of = statistics.tokens, statistics.words, stored.counts
+    texts = texts.withColumn("levels", F.lit(bytearray()))
+    start, shared = 0, None
 
-def _scored(spark: SparkSession, texts: DataFrame, statistics: WordStatistics, counts: CountFilter) -> DataFrame:
-    tokens_seen, words_seen = statistics.tokens, statistics.words
-    shared = spark.sparkContext.broadcast(counts)
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            levels, rows = _levels(batch, shared.value)
+            ends = pa.py_buffer((2 * rows).astype(np.int32).tobytes())
+            found = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, ends, pa.py_buffer(levels.tobytes())])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "text", "held_out")), found], ["id", "text", "held_out", "levels"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            tokens, rows = _tokens(batch)
+            levels, rows = _levels(batch, shared.value)
+            own, pairs = count_of[levels].T
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("held_out"), pa.array(_row_keys(batch, tokens, rows)), pa.array(np.diff(rows)),
-                 pa.array(_log_probabilities(batch, shared.value, tokens_seen, words_seen))], ["id", "held_out", "key", "n_tokens", "score"])
-
+                [batch.column("id"), batch.column("held_out"), pa.array(_row_keys(batch, _tokens(batch)[0], rows)), pa.array(np.diff(rows)),
+                 pa.array(_log_probabilities(own, pairs, count_of[start], rows, tokens_seen, words_seen))], ["id", "held_out", "key", "n_tokens", "score"])
+
+    for first, end in stored.parts(max_filter_bytes):
+        if shared is not None:
+            texts = materialize(texts.mapInArrow(probe, "id long, text string, held_out boolean, levels binary"))
+            shared.destroy()
+        part = stored.read(first, end)
+        start += int(part.levels(np.array([TEXT_START]))[0])
+        shared = spark.sparkContext.broadcast(part)
+        del part
     scored = texts.mapInArrow(score, "id long, held_out boolean, key long, n_tokens long, score double")
     # A key of several equal rows holds their sums.
     copies = F.col("tokens") / F.col("n_tokens")

@@ -47,6 +47,14 @@ def test_language_model_counts_exactly(spark, odd):
     assert sum(r.score for r in known) > sum(r.base_score for r in known)
 
 
+def test_language_model_scores_do_not_depend_on_filter_parts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 20_000)
+    rng = random.Random(6)
+    docs = documents(spark, [(k, " ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(60))) for k in range(500)])
+    scores = [{r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 10 == 0, max_filter_bytes=size).collect()} for size in (1 << 20, 20_000)]
+    assert len(scores[0]) == 500 and scores[0] == pytest.approx(scores[1])
+
+
 def test_phrases_exact_and_near(spark, odd):
     item = " ".join(f"w{k}" for k in range(20))
     docs = documents(spark, odd + [(20, f"Start {item.upper()}, end"), (21, item.replace("w5 ", "w5 extra ")), (22, "w1 w2 w3")])
