@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,71 +85,78 @@ class WordStatistics:
     rows: DataFrame
 
 
-def word_statistics(texts: DataFrame, groups: int) -> WordStatistics:
-    """Exact word counts over the training texts, looked up for every text.
+def _deal_words(texts: DataFrame, groups: int) -> DataFrame:
+    """Per slice of texts: its distinct words with their training counts, dealt by hash, and one row of its own.
 
-    Words are dealt by hash, each with the texts that hold it.  The group of a word knows
-    its whole count and answers every slice of texts with the number of known words and the
-    sum of their log counts in each, so the vocabulary never meets in one place.
+    The slice's own row has a part from `groups` on.  It says how often each distinct word, in
+    order, occurs in the slice and in which rows.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        task = TaskContext.get().partitionId()
+        for k, batch in enumerate(slices(batches, "text")):
             tokens, rows = _tokens(batch)
             held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             keys = _row_keys(batch, tokens, rows)
             order = order_of(tokens)
-            narrow = np.uint16 if batch.num_rows < 1 << 16 else np.uint32
-            row = np.repeat(np.arange(batch.num_rows, dtype=narrow), np.diff(rows))[order]
+            row = np.repeat(np.arange(batch.num_rows, dtype=np.uint16 if batch.num_rows < 1 << 16 else np.uint32), np.diff(rows))[order]
             tokens = tokens[order]
-            cuts = _cuts(tokens, groups)
-            # Equal slices have equal numbers and are added up like equal rows.
-            number = int(mix(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
-            out = []
-            for g in range(groups):
-                part, own = tokens[cuts[g]:cuts[g + 1]], row[cuts[g]:cuts[g + 1]]
-                if not len(part) and g:
-                    continue
-                first = run_starts(part)
-                lengths = np.diff(np.append(first, len(part)))
-                trained = np.add.reduceat((~held)[own].astype(np.int64), first) if len(part) else lengths
-                out.append((g, number, part[first].tobytes(), lengths.astype(np.int32).tobytes(), trained.astype(np.int32).tobytes(),
-                            own.tobytes(), batch.num_rows, keys.tobytes() if g == 0 else b""))
+            first = run_starts(tokens)
+            words, lengths = tokens[first], np.diff(np.append(first, len(tokens))).astype(np.int32)
+            trained = np.add.reduceat((~held)[row].astype(np.int64), first).astype(np.int32)
+            cuts, number = _cuts(words, groups), (task << 32) + k
+            out = [(g, number, words[a:b].tobytes(), trained[a:b].tobytes(), b"", b"", b"") for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            out.append((groups + (31 * task + k) % groups, number, b"", b"", lengths.tobytes(), row.tobytes(), keys.tobytes()))
             yield pa.RecordBatch.from_pydict(dict(zip(dealt.names, map(list, zip(*out)))), schema=dealt)
 
+    dealt = pa.schema([("part", pa.int32()), ("slice", pa.int64()), *((n, pa.binary()) for n in ("words", "trained", "lengths", "row", "keys"))])
+    return texts.mapInArrow(deal, "part int, slice long, words binary, trained binary, lengths binary, row binary, keys binary")
+
+
+def word_statistics(texts: DataFrame, groups: int) -> WordStatistics:
+    """Exact word counts over the training texts, looked up for every text.
+
+    A slice of texts sends each distinct word once, with its count, to the group of the word's
+    hash and gets the whole count back.  Which rows hold the word stays with the slice, so
+    neither a frequent word nor the vocabulary fills a group.
+    """
+
     def count(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
-        words, trained, lengths = read("words", np.uint64), read("trained", np.int32), read("lengths", np.int32)
+        own = [table.column(c) for c in ("part", "slice", "lengths", "row", "keys")]
+        nothing = [0] * table.num_rows
+        if own[0][0].as_py() >= groups:
+            return pa.Table.from_arrays([*own, table.column("words"), pa.array(nothing, pa.int64()), pa.array(nothing, pa.int64())], schema=counted)
+        words = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("words")]
         everywhere = np.concatenate(words)
         order = order_of(everywhere)
         first = run_starts(everywhere[order])
-        totals = np.add.reduceat(np.concatenate(trained)[order].astype(np.int64), first) if len(first) else np.empty(0, np.int64)
+        trained = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("trained")])
+        totals = np.add.reduceat(trained[order].astype(np.int64), first)
         total_of = np.empty(len(order), np.int64)
         total_of[order] = np.repeat(totals, np.diff(np.append(first, len(order))))
-        found = []
-        cuts = np.cumsum([len(w) for w in words])[:-1]
-        for seen, n, row, rows in zip(np.split(total_of, cuts), lengths, table.column("row"), table.column("rows").to_pylist()):
-            counts = np.repeat(seen, n)
-            own = np.frombuffer(row.as_buffer(), np.uint16 if rows < 1 << 16 else np.uint32)
-            found.append(np.stack([np.bincount(own, minlength=rows), np.bincount(own, counts > 0, rows), np.bincount(own, np.log10(counts + ALPHA), rows)]).tobytes())
+        found = [part.tobytes() for part in np.split(total_of, np.cumsum([len(w) for w in words])[:-1])]
         # What the group adds to all training tokens and distinct words goes with its first slice.
-        size = len(found) - 1
-        return pa.Table.from_pydict({"slice": table.column("slice"), "keys": table.column("keys"), "found": found, "tokens": [int(totals.sum())] + [0] * size,
-                                     "words": [int((totals > 0).sum())] + [0] * size}, schema=counted)
+        return pa.Table.from_arrays([*own, pa.array(found, pa.binary()), pa.array([int(totals.sum()), *nothing[1:]], pa.int64()),
+                                     pa.array([int((totals > 0).sum()), *nothing[1:]], pa.int64())], schema=counted)
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(max((x.as_py() for x in table.column("keys")), key=len), np.int64)
-        sums = sum(np.frombuffer(x.as_buffer()).reshape(3, -1) for x in table.column("found"))
+        order = np.argsort(table.column("part").to_numpy())
+        own = int(order[-1])
+        totals = np.concatenate([np.frombuffer(table.column("totals")[int(k)].as_buffer(), np.int64) for k in order[:-1]])
+        keys = np.frombuffer(table.column("keys")[own].as_buffer(), np.int64)
+        row = np.frombuffer(table.column("row")[own].as_buffer(), np.uint16 if len(keys) < 1 << 16 else np.uint32)
+        lengths = np.frombuffer(table.column("lengths")[own].as_buffer(), np.int32)
+        known, logs = np.repeat(totals > 0, lengths), np.repeat(np.log10(totals + ALPHA), lengths)
         total = {"key": [None], "tokens": [sum(table.column("tokens").to_pylist())], "known": [sum(table.column("words").to_pylist())], "logs": [0.0]}
-        rows = {"key": keys, "tokens": sums[0].astype(np.int64), "known": sums[1].astype(np.int64), "logs": sums[2]}
+        rows = {"key": keys, "tokens": np.bincount(row, minlength=len(keys)), "known": np.bincount(row, known, len(keys)).astype(np.int64),
+                "logs": np.bincount(row, logs, len(keys))}
         return pa.concat_tables([pa.Table.from_pydict(part, schema=summed) for part in (total, rows)])
 
-    binary = lambda *names: [(name, pa.binary()) for name in names]
-    dealt = pa.schema([("part", pa.int32()), ("slice", pa.int64()), *binary("words", "lengths", "trained", "row"), ("rows", pa.int32()), *binary("keys")])
-    counted = pa.schema([("slice", pa.int64()), *binary("keys", "found"), ("tokens", pa.int64()), ("words", pa.int64())])
+    binary = [(name, pa.binary()) for name in ("lengths", "row", "keys", "totals")]
+    counted = pa.schema([("part", pa.int32()), ("slice", pa.int64()), *binary, ("tokens", pa.int64()), ("words", pa.int64())])
     summed = pa.schema([("key", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()), ("logs", pa.float64())])
-    rows = (texts.mapInArrow(deal, "part int, slice long, words binary, lengths binary, trained binary, row binary, rows int, keys binary")
-            .groupBy("part").applyInArrow(count, "slice long, keys binary, found binary, tokens long, words long")
+    rows = (_deal_words(texts, groups).groupBy("part")
+            .applyInArrow(count, "part int, slice long, lengths binary, row binary, keys binary, totals binary, tokens long, words long")
             .groupBy("slice").applyInArrow(add_up, "key long, tokens long, known long, logs double")
             .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "logs"))))
     rows = materialize(rows)

@@ -55,6 +55,14 @@ def test_language_model_scores_do_not_depend_on_filter_parts(spark, monkeypatch)
     assert len(scores[0]) == 500 and scores[0] == pytest.approx(scores[1])
 
 
+def test_frequent_word_is_counted_once_per_slice(spark):
+    texts = language_model._prepared(documents(spark, [(k, "the " * 1000 + f"w{k}") for k in range(200)]).coalesce(1), "doc_id", "text", F.lit(False))
+    sent = language_model._deal_words(texts, 4).where("part < 4").selectExpr("sum(octet_length(words) + octet_length(trained) + octet_length(row)) as n").first().n
+    assert sent == 12 * 202  # the frequent word, the texts' end and a word of each text
+    counts = language_model.word_statistics(texts, 4)
+    assert (counts.tokens, counts.words, counts.rows.count()) == (200 * 1002, 202, 200)
+
+
 def test_phrases_exact_and_near(spark, odd):
     item = " ".join(f"w{k}" for k in range(20))
     docs = documents(spark, odd + [(20, f"Start {item.upper()}, end"), (21, item.replace("w5 ", "w5 extra ")), (22, "w1 w2 w3")])
