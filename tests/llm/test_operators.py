@@ -170,6 +170,16 @@ def test_license_notices(spark, odd):
     assert not any(got[k] for k in (1, 2, 4, 50))
 
 
+def test_license_wordings_and_full_texts(spark):
+    told = {"Licensed under the MIT License": "MIT", "Licensed under CC BY 4.0": "CC-BY-4.0", "Distributed under the ISC license": "ISC", "released under the GNU LGPL v2.1": "LGPL-2.1",
+            "under the GNU Affero General Public License v3": "AGPL-3.0", "available under the Mozilla Public License 2.0": "MPL-2.0", "shared under Creative Commons Zero terms": "CC0-1.0",
+            "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "LGPL-2.1"}
+    full = [(name, text) for name, text in license_scan.known_notices() if len(text) > 600]
+    cases = [(f"some words {text} and more", name) for text, name in told.items()] + [(f"some words {text} and more", name) for name, text in full]
+    got = {r.doc_id: [n.license for n in r.licenses] for r in license_scan.scan_licenses(documents(spark, [(k, text) for k, (text, _) in enumerate(cases)])).collect()}
+    assert len(full) == 21 and [got[k] for k in range(len(cases))] == [[name] for _, name in cases]
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 32))
