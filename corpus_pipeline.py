@@ -17,6 +17,8 @@ from estatelab.llm import bpe, language_id, line_dedup, phrase_index, simhash
 from estatelab.operators.joins import materialize
 from estatelab.session import output_root
 
+ROW = "row_number_in_stage"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without letters or whose language the classifier can't tell."""
@@ -30,18 +32,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """docs with a number for each row, stored so that it never changes; ids can be null or repeated."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    others = materialize(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other")).distinct())
-    return docs.join(others, F.col("doc_id") == F.col("other"), "left_anti")
+    """Keep one row of each group of near-duplicates, that with the smallest id; a null id comes last."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(rows, id_column=ROW).select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    least = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("least"))
+    return rows.join(materialize(least.select(F.col("least")[ROW].alias(ROW))), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents of which benchmark items cover a twentieth or more."""
-    found = phrase_index.contamination(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    tainted = materialize(found.where("contaminated").select(F.col("doc_id").alias("tainted")).distinct())
-    return docs.join(tainted, F.col("doc_id") == F.col("tainted"), "left_anti")
+    rows = _numbered(docs)
+    found = phrase_index.contamination(rows, spark.read.parquet(f"{source_dir}/benchmark.parquet"), id_column=ROW)
+    return rows.join(materialize(found.where("contaminated").select(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
