@@ -37,7 +37,8 @@ SEED = 16                 # bytes of the strings whose hashes decide where repea
 SPAN = LEAST - SEED + 1   # of these in a string of the least length; also the most of them in a stretch
 CROWD = 100               # a hash with more stretches in a slice is dealt out string by string
 SLICE_BYTES = 8 << 20
-PART_BYTES = 64 << 20
+PART_BYTES = 16 << 20
+SUFFIXES = 1 << 19        # suffixes sorted at once
 BLOCK = 1 << 16
 LAST_ID = np.iinfo(np.int64).max
 
@@ -105,7 +106,7 @@ class Slice:
         for back in range(1, LEAST):  # strings that would run over the end of their text
             inside[np.maximum(ends - back, begins)] = False
         inside = inside[:len(lowest)]
-        starts = run_starts(lowest * np.uint64(2) + inside)
+        starts = np.flatnonzero(np.concatenate([[True], (lowest[1:] != lowest[:-1]) | (inside[1:] != inside[:-1])])[:len(lowest)])
         counts = np.diff(np.append(starts, len(lowest)))
         starts, counts = starts[inside[starts]], counts[inside[starts]]
         return starts, counts, mix(lowest[starts]), own
@@ -144,18 +145,12 @@ def lcp_intervals(lcp: list[int]) -> Iterator[tuple[int, int, int]]:
             stack.append((common, left))
 
 
-def maximal_repeats(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, several: np.ndarray):
-    """The maximal repeats among stretches, each holding `counts` strings of LEAST bytes.
+def maximal_repeats(data: np.ndarray, own: np.ndarray, starts: np.ndarray, counts: np.ndarray, stretch: np.ndarray, offset: np.ndarray):
+    """The maximal repeats among suffixes of stretches that hold `counts` strings of LEAST bytes.
 
-    `several`: the stretch stands for more than one document.  Returns the suffix array as
-    (stretch, offset) and the repeats as (first, last + 1, length) in it.  Each stretch of
-    several documents is in the array twice.
+    `own` has the hashes of these strings, by place in data; all suffixes with equal hashes must be
+    given.  Returns the suffix array as (stretch, offset) and the repeats as (first, last + 1, length) in it.
     """
-    own = fingerprints(data)[1]
-    stretch = np.repeat(np.arange(len(starts)), counts)
-    offset = row_sequence(counts)
-    again = several[stretch]
-    stretch, offset = np.concatenate([stretch, stretch[again]]), np.concatenate([offset, offset[again]])
     head = own[starts[stretch] + offset]
     order = order_of(head)
     runs = run_starts(head[order])
@@ -288,39 +283,49 @@ def _shared(docs: DataFrame, id_column: str, text_column: str, every: bool) -> t
         several = np.concatenate([np.unpackbits(s, count=len(own)) for s, own in zip(read("several", np.uint8), sizes)]).astype(bool)
         counts, first = np.concatenate(sizes).astype(np.int64), np.concatenate(read("first", np.int64))
         data = np.concatenate(read("text", np.uint8))
-        ends = np.cumsum(counts + LEAST - 1)
-        stretch, offset, repeats = maximal_repeats(data, ends - counts - LEAST + 1, counts, several)
-        if not len(repeats):
-            return occurrences.empty_table()
+        starts = np.cumsum(counts + LEAST - 1) - counts - LEAST + 1
+        own = fingerprints(data)[1]
+        stretch, offset = np.repeat(np.arange(len(starts), dtype=np.int32), counts), row_sequence(counts).astype(np.int32)
+        turn = own[starts[stretch] + offset] % np.uint64(1 + len(stretch) // SUFFIXES)
+        told = {n: [np.empty(0, np.int64)] for n in ("stretch", "offset", "length", "source", "name")}
+        for k in range(int(turn.max()) + 1):
+            chosen = np.flatnonzero(turn == k)
+            # A stretch of several documents is in the suffix array twice.
+            chosen = np.concatenate([chosen, chosen[several[stretch[chosen]]]])
+            array, at, repeats = maximal_repeats(data, own, starts, counts, stretch[chosen], offset[chosen])
+            if len(repeats):
+                for name, values in occurrences_of(repeats, array, at, first, several, own, starts).items():
+                    told[name].append(values)
+        told = {n: np.concatenate(v) for n, v in told.items()}
+        by_row = np.argsort(row_of[told["stretch"]], kind="stable")
+        told = {n: v[by_row] for n, v in told.items() if len(v) == len(by_row)}
+        cuts = np.searchsorted(row_of[told["stretch"]], np.arange(len(sizes) + 1))
+        told["stretch"] = number[told["stretch"]]
+        kinds = {"stretch": np.int32, "offset": np.uint8, "length": np.uint8, "source": np.int64, "name": np.int64}
+        return pa.Table.from_pylist([{"slice": table.column("slice")[row].as_py(), **{n: v[a:b].astype(kinds[n]).tobytes() for n, v in told.items()}}
+                                     for row, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b], occurrences)
+
+    def occurrences_of(repeats, stretch, offset, first, several, prints, starts) -> dict[str, np.ndarray]:
+        """The members of repeats that more than one document has."""
         cuts, ids = repeats[:, :2].ravel(), np.append(first[stretch], 0)
         source = np.minimum.reduceat(ids, cuts)[::2]
         shared = (np.maximum.reduceat(ids, cuts)[::2] > source) | np.maximum.reduceat(np.append(several[stretch], False), cuts)[::2]
-        repeats, source = repeats[shared], source[shared]  # others stand in one document only
+        repeats, source = repeats[shared], source[shared]
         members = repeats[:, 1] - repeats[:, 0]
         at = np.repeat(repeats[:, 0], members) + row_sequence(members)
         repeat = np.repeat(np.arange(len(repeats)), members)
-        own = stretch[at]
         if not every:
-            wanted = several[own] | (source[repeat] < first[own])
-            at, repeat, own = at[wanted], repeat[wanted], own[wanted]
-        # A stretch of several documents is in the suffix array twice.
-        once = np.unique(np.column_stack([repeat, own, offset[at]])[several[own]], axis=0, return_index=True)[1]
-        kept = np.sort(np.concatenate([np.flatnonzero(~several[own]), np.flatnonzero(several[own])[once]]))
-        at, repeat, own = at[kept], repeat[kept], own[kept]
-        by_row = np.argsort(row_of[own], kind="stable")
-        at, repeat, own = at[by_row], repeat[by_row], own[by_row]
-        cuts = np.searchsorted(row_of[own], np.arange(len(sizes) + 1))
+            wanted = several[stretch[at]] | (source[repeat] < first[stretch[at]])
+            at, repeat = at[wanted], repeat[wanted]
+        twice = several[stretch[at]]
+        once = np.unique(np.column_stack([repeat, stretch[at], offset[at]])[twice], axis=0, return_index=True)[1]
+        kept = np.concatenate([np.flatnonzero(~twice), np.flatnonzero(twice)[once]])
+        at, repeat = at[kept], repeat[kept]
+        found = {"stretch": stretch[at].astype(np.int64), "offset": offset[at], "length": repeats[repeat, 2], "source": source[repeat]}
         if every:
-            begin = (ends - counts - LEAST + 1)[stretch[repeats[:, 0]]] + offset[repeats[:, 0]]
-            prints = fingerprints(data)[1]
-            names = mix(prints[begin] + mix(prints[begin + repeats[:, 2] - LEAST] + repeats[:, 2].astype(np.uint64))).view(np.int64)
-        out = []
-        for row, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if a < b:
-                out.append({"slice": table.column("slice")[row].as_py(), "stretch": number[own[a:b]].astype(np.int32).tobytes(), "offset": offset[at[a:b]].astype(np.uint8).tobytes(),
-                            "length": repeats[repeat[a:b], 2].astype(np.uint8).tobytes(), "source": source[repeat[a:b]].tobytes(),
-                            "name": names[repeat[a:b]].tobytes() if every else None})
-        return pa.Table.from_pylist(out, occurrences)
+            begin, length = starts[stretch[at]] + offset[at], found["length"]
+            found["name"] = mix(prints[begin] + mix(prints[begin + length - LEAST] + length.astype(np.uint64))).view(np.int64)
+        return found
 
     def schema(text: str) -> pa.Schema:
         kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
