@@ -13,10 +13,11 @@ failing the fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelab.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
+from estatelab.operators.joins import BROADCAST_BYTES, fits_broadcast, materialize
+from estatelab.operators.ranking import numbered
 
 
 def value_counts(df: DataFrame, cols) -> DataFrame:
@@ -36,26 +37,22 @@ def value_counts(df: DataFrame, cols) -> DataFrame:
 def category_codes(df: DataFrame, cols) -> DataFrame:
     """(column_name, value, code, row_count): the code map of each text column.
 
-    The ranking window is partitioned by column and runs over distinct
-    values only, never over rows.
+    Distinct values are ranked by ranges, so no task holds all values of a column.
     """
     counts = value_counts(df, cols).where(F.col("value").isNotNull())
-    order = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc("value"))
-    return counts.select(
-        "column_name", "value",
-        (F.row_number().over(order) - 1).cast("double").alias("code"),
-        "row_count")
+    ranked = numbered(counts, ["column_name"], [F.desc("row_count"), F.asc("value")], "code")
+    return ranked.select("column_name", "value", F.col("code").cast("double").alias("code"), "row_count")
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, cols, suffix: str = "_indexed",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Add ``<col><suffix>`` holding each row's code; null or unknown values get null.
 
-    The code map is materialized and counted; when it is within the broadcast
+    The code map is materialized and measured; when it is within the broadcast
     limit every join is a broadcast hash join and no listing row is shuffled.
     """
     codes = materialize(codes.select("column_name", "value", "code"))
-    small = codes.count() <= max_broadcast_rows
+    small = fits_broadcast(codes, max_bytes)
     out = df
     for c in cols:
         side = (codes.where(F.col("column_name") == c)

@@ -7,6 +7,9 @@ array per group, broadcast).  A window inside each (group, bucket) gives
 in-bucket running counts; bucket totals (groups x buckets rows, a proven
 bound) give the offsets.  Work and the largest sort are therefore about
 ``distinct values / buckets`` per task.
+
+``numbered`` numbers the rows of each group in any order, with the rows dealt
+out by range.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelab.operators.joins import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -50,3 +55,19 @@ def ranked_values(counts: DataFrame, group_cols, value_col: str, count_col: str,
                       (F.col("__off") + F.col("__below_in")).alias("below"),
                       (F.col("__doff") + F.col("__dense_in")).alias("dense"),
                       "total", "distinct")
+
+
+def numbered(df: DataFrame, group_cols, order, name: str = "place") -> DataFrame:
+    """Number each group's rows from 0 in the given order (sort expressions), without bringing a group into one task.
+
+    Rows are sorted by range over all tasks.  A row's number is its place within its task plus
+    the group's rows in earlier tasks; one row per task and group holds these sums.
+    """
+    g = list(group_cols)
+    ordered = df.repartitionByRange(*g, *order).sortWithinPartitions(*g, *order)
+    placed = materialize(ordered.withColumn("__place", F.monotonically_increasing_id()))
+    task = F.shiftright("__place", 33)  # the upper bits number the tasks, the lower ones the rows of each
+    starts = placed.groupBy(*g, task.alias("__task")).agg(F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.partitionBy(*g).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select(*g, "__task", (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) - F.col("__first")).alias("__shift"))
+    return placed.withColumn("__task", task).join(F.broadcast(starts), [*g, "__task"]).select(*df.columns, (F.col("__place") + F.col("__shift")).alias(name))

@@ -123,3 +123,28 @@ def test_assemble_vector_and_keyed_split(spark):
     train, test = train_test_split(df, "k")
     assert train.count() + test.count() == 10
     assert set(r.k for r in train.collect()).isdisjoint(r.k for r in test.collect())
+
+
+def test_numbers_follow_the_order_over_all_tasks(spark):
+    from estatelab.operators.ranking import numbered
+    rows = [(g, f"v{k * 37 % 500:03d}", k % 7) for g in ("a", "b") for k in range(500)] + [("c", "only", 1)]
+    df = spark.createDataFrame(rows, "g string, v string, n int").repartition(5)
+    got = numbered(df, ["g"], [F.desc("n"), F.asc("v")]).collect()
+    assert len({r.place for r in got if r.g == "a"}) == 500
+    for g in ("a", "b", "c"):
+        assert [(r.n, r.v) for r in sorted((r for r in got if r.g == g), key=lambda r: r.place)] == sorted(((n, v) for h, v, n in rows if h == g), key=lambda x: (-x[0], x[1]))
+    assert numbered(df.limit(0), ["g"], [F.asc("v")]).count() == 0
+
+
+def test_plain_table_steps(spark):
+    from estatelab.operators.joins import fits_broadcast
+    from estatelab.operators.profiling import preview
+    from estatelab.operators.relational import cast_numeric, except_all, project_columns, union_all, with_row_id
+    df = spark.createDataFrame([(1, "2.5", "x"), (2, "n/a", "x"), (2, "n/a", "x")], "_c0 int, n string, t string")
+    assert project_columns(df, drop=["t"]).columns == ["n"] and project_columns(df, keep=["t", "n"]).columns == ["t", "n"]
+    assert [r.n for r in cast_numeric(df, ["n"]).orderBy("_c0").collect()] == [2.5, None, None]
+    ids = with_row_id(df)
+    assert len({r.id for r in ids.collect()}) == 3 and ids.collect() == ids.collect()
+    assert except_all(union_all(df, df), df).count() == 3 and except_all(df, df.limit(0)).count() == 3
+    assert [r._c0 for r in preview(df, 2, ["_c0", "n"], ["_c0"]).collect()] == [1, 2]
+    assert fits_broadcast(df) and not fits_broadcast(df, 100)
