@@ -41,7 +41,7 @@ from estatelab.session import ship_package
 CHUNK_CELLS = 4_000_000   # scores held at once
 GROUP_DONORS = 100_000    # larger groups are split
 TILE_GROUPS = 16          # groups in a bundle, scored in one call
-TILE_QUERIES = 100_000    # queries that may meet them there
+TILE_QUERIES = 100_000    # queries that one task scores there
 SLACK = 1e-7              # covers rounding of scores and of angles
 
 
@@ -185,14 +185,11 @@ def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims
     distinct = rows.groupBy(*vector, *payload).agg(F.min("order").alias("order")).select(*vector, *payload, "order.*")
     members, groups = _group_donors(distinct, n_dims, n_donors)
     shared = spark.sparkContext.broadcast(groups)
-    # Very many queries are dealt to several tasks for each group.
-    parts = math.ceil(max(1, n_queries) / TILE_QUERIES)
-    members = members.withColumn("bundle", F.floor(F.col("group") / TILE_GROUPS)).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    members = members.withColumn("bundle", F.floor(F.col("group") / TILE_GROUPS))
     asked = queries.select(*renamed(queries, key_cols, keys), *renamed(queries, query_dims, vector, "double"))
-    asked = asked.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
-    asked = asked.repartition(max(parts, spark.sparkContext.defaultParallelism), *keys)
+    asked = asked.repartition(max(n_queries // TILE_QUERIES, spark.sparkContext.defaultParallelism), *keys)
     key_kinds = ", ".join(f"{k} {asked.schema[k].dataType.simpleString()}" for k in keys)
-    visit_kinds = f"{key_kinds}, {', '.join(f'{v} double' for v in vector)}, part int, bundle long, groups long"
+    visit_kinds = f"{key_kinds}, {', '.join(f'{v} double' for v in vector)}, bundle long, groups long"
     result_kinds = ", ".join([key_kinds, "rounded long", *(f"{o} long" for o in order), *(f"{p} double" for p in payload), "score double"])
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +212,7 @@ def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims
                 row, bundle = np.nonzero(bits)
                 for cut in range(0, len(row), 100_000):
                     rows, bundles = row[cut:cut + 100_000], bundle[cut:cut + 100_000]
-                    taken = some.select([*keys, *vector, "part"]).take(pa.array(rows))
+                    taken = some.select([*keys, *vector]).take(pa.array(rows))
                     yield taken.append_column("bundle", pa.array(bundles)).append_column("groups", pa.array(bits[rows, bundles]))
 
     def score(asked: pa.Table, members: pa.Table) -> pa.Table:
@@ -240,8 +237,17 @@ def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims
 
     def search(asked: DataFrame) -> DataFrame:
         """The best donor of each query over all groups that it visits."""
-        scored = (asked.mapInArrow(visits, visit_kinds).groupBy("bundle", "part")
-                  .cogroup(members.groupBy("bundle", "part")).applyInArrow(score, result_kinds))
+        visitors, donors = asked.mapInArrow(visits, visit_kinds), members
+        if n_queries > TILE_QUERIES:
+            # Donors of bundles with very many visitors are copied to several tasks, which share these.
+            tasks = F.ceil(F.count(F.lit(1)) / TILE_QUERIES).alias("tasks")
+            crowded = F.broadcast(materialize(visitors.groupBy("bundle").agg(tasks).where("tasks > 1")))  # a row for each bundle at most
+            tasks = F.coalesce("tasks", F.lit(1))
+            visitors = visitors.join(crowded, "bundle", "left").withColumn("part", F.pmod(F.xxhash64(*keys), tasks)).drop("tasks")
+            donors = members.join(crowded, "bundle", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1))).drop("tasks")
+        else:
+            visitors, donors = (rows.withColumn("part", F.lit(0)) for rows in (visitors, donors))
+        scored = visitors.groupBy("bundle", "part").cogroup(donors.groupBy("bundle", "part")).applyInArrow(score, result_kinds)
         top = F.min(F.struct((-F.col("rounded")).alias("rank"), *order, *payload, "score")).alias("top")
         return scored.groupBy(*keys).agg(top).select(*keys, "top.*")
 

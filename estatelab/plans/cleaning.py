@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelab.functions import cells
-from estatelab.operators.joins import materialize
+from estatelab.operators.joins import evenly_spread, materialize
+from estatelab.operators.relational import union_all, with_row_id
 from estatelab.operators.scaling import ColumnStats, collect_stats, zscore
 from estatelab.operators.similarity import nearest_donor
 from estatelab.plans.listings import (CODED, CODES, SPLIT_SEED, TRAIN_FRACTION, coded_listings,
-                                      listing_codes, read_listings)
+                                      read_listings)
 from estatelab.functions.split import side as keyed_side
 
 
@@ -75,8 +76,7 @@ class Repair:
         z = [F.when(cells.bad(invalid, c), F.lit(float("nan"))).otherwise(zscore(c, self.stats[c]))
              .alias(f"__z_{c}") for c in self.usable]
         keyed = invalid.select(*[F.col(c).alias(_k(c)) for c in self.cols], *z)
-        # The id is fixed by materializing; NaN keys never leave the JVM.
-        return materialize(keyed.withColumn("__qid", F.monotonically_increasing_id()))
+        return with_row_id(keyed, "__qid")  # NaN keys never leave the JVM
 
     @cached_property
     def best(self) -> DataFrame:
@@ -119,8 +119,7 @@ def _repaired_value(df: DataFrame, c: str, has_donor: Column) -> Column:
 
 def build_repair(listings: DataFrame, train_only: bool = False, approximate: bool = False) -> Repair:
     """Repair inputs for the listing table (donors: valid rows, or valid training rows)."""
-    codes = listing_codes(listings)
-    coded = coded_listings(listings, codes)
+    coded = materialize(evenly_spread(coded_listings(listings)))  # statistics, queries, donors and results all read it
     if train_only:
         coded = coded.withColumn("side", keyed_side("listing_id", SPLIT_SEED, TRAIN_FRACTION))
         donors = coded.where(F.col("valid") & (F.col("side") == "train"))
@@ -136,7 +135,7 @@ def repaired_table(rep: Repair, keep=("listing_id",)) -> DataFrame:
     m = rep.matched
     has_donor = F.col(f"donor_{rep.key_cols[0]}").isNotNull()
     fixed = m.select(*keep, *[_repaired_value(m, c, has_donor).alias(c) for c in rep.cols])
-    return valid.unionByName(fixed)
+    return union_all(valid, fixed)
 
 
 def nearest_donor_rows(rep: Repair) -> DataFrame:
@@ -151,7 +150,7 @@ def donor_ties(rep: Repair) -> DataFrame:
     Rows tie when score (at 9 decimals), listing_id and ingested_at are equal; the one
     with the smallest values, in column order, is the donor.
     """
-    rows = materialize(rep.matched.withColumn("row", F.monotonically_increasing_id()))
+    rows = with_row_id(rep.matched, "row")
     tied = rep.donor_rows.select(*[F.col(k).alias(f"tied_{k}") for k in rep.key_cols],
                                  *[F.col(c).alias(f"tied_{c}") for c in rep.cols]).distinct()
     own = {c: F.when(cells.bad(rows, c), 0.0).otherwise(zscore(c, rep.stats[c])) for c in rep.usable}
