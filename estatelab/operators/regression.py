@@ -1,8 +1,7 @@
-"""Regression forests, scoring and error metrics.
+"""Price learners (forests, boosted trees, least squares), scoring and error metrics.
 
-Models are ``PipelineModel``s of a ``VectorAssembler`` and a
-``RandomForestRegressor``, so the saved model carries its feature list and
-scoring needs only the raw columns.  Features must be plain numeric columns
+Models are ``PipelineModel``s that begin with a ``VectorAssembler``, so the
+saved model carries its feature list and scoring needs only the raw columns.  Features must be plain numeric columns
 (no ML attribute metadata), so a high-cardinality code never trips the
 32-bin limit for categorical features.
 """
@@ -12,8 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +44,12 @@ def node_memory_mb(spark) -> int:
 
 def fit_forest(train: DataFrame, label: str, features, params: ForestParams = ForestParams(),
                prediction: str = "prediction") -> PipelineModel:
-    """Fit a squared-error regression forest with bootstrap samples and a fixed seed."""
+    """Fit a squared-error regression forest with bootstrap samples and a fixed seed.
+
+    Each partition is one task of every pass, so the rows should lie on as many as there are cores.
+    """
     features = list(features)
-    plain = train.select(*[F.col(c).cast("double").alias(c) for c in features],
-                         F.col(label).cast("double").alias(label))
+    plain = _plain(train, label, features)
     assembler = VectorAssembler(inputCols=features, outputCol="__features", handleInvalid="error")
     forest = RandomForestRegressor(
         featuresCol="__features", labelCol=label, predictionCol=prediction,
@@ -58,6 +59,33 @@ def fit_forest(train: DataFrame, label: str, features, params: ForestParams = Fo
     return Pipeline(stages=[assembler, forest]).fit(plain)
 
 
+def _plain(train: DataFrame, label: str, features: list[str]) -> DataFrame:
+    return train.select(*[F.col(c).cast("double").alias(c) for c in [*features, label]])
+
+
+def fit_boosted_trees(train: DataFrame, label: str, features, rounds: int = 60, max_depth: int = 5, max_bins: int = 32,
+                      seed: int = 17) -> PipelineModel:
+    """Fit trees one after another, each to the error that those before it leave."""
+    features = list(features)
+    trees = GBTRegressor(featuresCol="__features", labelCol=label, maxIter=rounds, stepSize=0.1, maxDepth=max_depth, maxBins=max_bins, seed=seed,
+                         maxMemoryInMB=node_memory_mb(train.sparkSession), cacheNodeIds=True)
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="__features"), trees]).fit(_plain(train, label, features))
+
+
+def fit_linear(train: DataFrame, label: str, features, categories=()) -> PipelineModel:
+    """Fit least squares with an intercept; each code of ``categories`` has an effect of its own.
+
+    A code that no training row has adds nothing to a prediction.
+    """
+    features, categories = list(features), list(categories)
+    numbers, effects = [c for c in features if c not in categories], [f"__{c}_is" for c in categories]
+    stages = [VectorAssembler(inputCols=[*numbers, *effects], outputCol="__features"),
+              LinearRegression(featuresCol="__features", labelCol=label)]
+    if categories:
+        stages.insert(0, OneHotEncoder(inputCols=categories, outputCols=effects, handleInvalid="keep"))
+    return Pipeline(stages=stages).fit(_plain(train, label, features))
+
+
 def assemble_vector(df: DataFrame, cols, out: str = "features") -> DataFrame:
     """Pack numeric columns into an ML vector column (replacing ``out``); null becomes NaN."""
     plain = df.drop(out) if out in df.columns else df
@@ -86,12 +114,14 @@ def load_model(path: str) -> PipelineModel:
 
 
 def model_features(model: PipelineModel) -> list[str]:
+    """The columns that a forest or boosted trees take, in order."""
     return list(model.stages[0].getInputCols())
 
 
 def predict(model: PipelineModel, df: DataFrame, prediction: str = "prediction") -> DataFrame:
     """Score rows whose features are all present; the assembled vector is dropped."""
-    scored = model.transform(df).drop("__features")
+    scored = model.transform(df)
+    scored = scored.drop(*[c for c in scored.columns if c not in df.columns and c.startswith("__")])
     forest_pred = model.stages[-1].getPredictionCol()
     if forest_pred != prediction:
         scored = scored.withColumnRenamed(forest_pred, prediction)
@@ -105,9 +135,9 @@ def residuals(df: DataFrame, label: str, prediction: str) -> DataFrame:
 
 
 def rmse(df: DataFrame, label: str, prediction: str, group_cols=()) -> DataFrame:
-    """Rows scored and root mean squared error, per group when given."""
+    """Rows scored, root mean squared error and mean absolute error, per group when given."""
     diff = F.col(label).cast("double") - F.col(prediction).cast("double")
-    aggs = [F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(diff * diff)).alias("rmse")]
+    aggs = [F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(diff * diff)).alias("rmse"), F.avg(F.abs(diff)).alias("mae")]
     return df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
 
 

@@ -2,8 +2,9 @@
 
 Model rows are the valid coded listings (all eleven repair columns present,
 not NaN, not below zero), split by the keyed MD5 rule on listing_id.  Model
-A uses the ten features, model B bathrooms alone.  Training rows are
-materialized once, because a forest fit reads its input several times.
+A uses the ten features, model B bathrooms alone.  Model rows are
+materialized once and spread over all cores, because a forest fit reads them
+many times.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from estatelab.functions import cells
 from estatelab.functions.split import TEST, TRAIN, is_train
 from estatelab.operators import regression as reg
-from estatelab.operators.joins import join_small, materialize
-from estatelab.plans.listings import (CATEGORIES, CODE_SUFFIX, CODED, FEATURES, LABEL,
+from estatelab.operators.encoding import apply_codes
+from estatelab.operators.joins import evenly_spread, join_small, materialize
+from estatelab.operators.relational import cast_numeric, union_all
+from estatelab.plans.listings import (CATEGORIES, CODE_SUFFIX, CODED, CODES, FEATURES, LABEL,
                                       SINGLE_FEATURE, coded_listings, listing_codes,
                                       read_listings, with_side)
 from estatelab.session import job_dir
@@ -30,13 +33,14 @@ TUNE_SEED = 18
 
 
 def model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid coded listings with their side, materialized."""
-    coded = with_side(coded_listings(read_listings(spark, source_dir)))
-    return materialize(coded.where(F.col("valid")).drop("valid"))
+    """Valid coded listings with their side, materialized and spread over all cores."""
+    listings = read_listings(spark, source_dir)
+    coded = with_side(coded_listings(listings))
+    return materialize(evenly_spread(coded.where(F.col("valid")).drop("valid"), listings.count()))
 
 
-def _fit_save_load(train: DataFrame, features, path: str, params: reg.ForestParams = FOREST):
-    model = reg.fit_forest(train, LABEL, features, params)
+def _fit_save_load(train: DataFrame, features, path: str):
+    model = reg.fit_forest(train, LABEL, features, FOREST)
     reg.save_model(model, path)
     return reg.load_model(path)
 
@@ -58,13 +62,16 @@ def fit_forest(spark: SparkSession, source_dir: str) -> DataFrame:
                           F.lit(len(FEATURES)).alias("num_features"), "train_rows", "train_stddev", "train_rmse")
 
 
-def fit_single_feature_forest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit, save and reload model B on bathrooms alone; report its training error."""
+def fit_single_feature_forest(spark: SparkSession, source_dir: str, feature: str = SINGLE_FEATURE) -> DataFrame:
+    """Fit, save and reload model B on one feature; report its training error.
+
+    The feature is bathrooms, or another one, such as ``select_top_features`` finds.
+    """
     rows = model_rows(spark, source_dir)
     train = rows.where(F.col("side") == TRAIN)
-    model = _fit_save_load(train, [SINGLE_FEATURE], os.path.join(job_dir(spark, source_dir, "models"), "forest_b"))
+    model = _fit_save_load(train, [feature], os.path.join(job_dir(spark, source_dir, "models"), "forest_b"))
     summary = _fit_summary(model, train)
-    return summary.select(F.lit(SINGLE_FEATURE).alias("feature"), F.lit(FOREST.num_trees).alias("num_trees"),
+    return summary.select(F.lit(feature).alias("feature"), F.lit(FOREST.num_trees).alias("num_trees"),
                           F.lit(FOREST.max_depth).alias("max_depth"), "train_rows", "train_stddev", "train_rmse")
 
 
@@ -110,13 +117,40 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _fit_save_load(train, [SINGLE_FEATURE], os.path.join(models_dir, "forest_b"))
     mean_price = train.agg(F.avg(LABEL)).first()[0]
     keep = ["listing_id", "ingested_at", LABEL]
-    scored = (reg.predict(a, test).select(*keep, "prediction").withColumn("model_name", F.lit(MODEL_A))
-              .unionByName(reg.predict(b, test).select(*keep, "prediction").withColumn("model_name", F.lit(MODEL_B)))
-              .unionByName(test.select(*keep, F.lit(mean_price).cast("double").alias("prediction"))
-                           .withColumn("model_name", F.lit(BASELINE))))
+    scored = union_all(*[reg.predict(model, test).select(*keep, "prediction", F.lit(name).alias("model_name")) for name, model in ((MODEL_A, a), (MODEL_B, b))],
+                       test.select(*keep, F.lit(mean_price).cast("double").alias("prediction"), F.lit(BASELINE).alias("model_name")))
     return reg.rmse(scored, LABEL, "prediction", ["model_name"]).select("model_name", "test_rows", "rmse")
 
 
+def compare_price_learners(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test errors of a forest, boosted trees and least squares on the same listings, next to predicting the mean price.
+
+    The trees take category codes as numbers; least squares gives each suburb, unit type and
+    region an effect of its own.  Every model is saved below ``out_dir`` and read back.
+    """
+    out_dir = out_dir or job_dir(spark, source_dir, "price_learners")
+    rows = model_rows(spark, source_dir)
+    train, test = (rows.where(F.col("side") == side) for side in (TRAIN, TEST))
+    known = train.agg(F.count(F.lit(1)).alias("rows"), F.avg(LABEL).alias("mean")).first()
+    mean_price = F.lit(known["mean"]).cast("double")
+    columns = "learner string, train_rows bigint, test_rows bigint, rmse double, mae double, baseline_rmse double"
+    if not known["rows"]:
+        return spark.createDataFrame([], columns)
+    learners = {
+        "forest": lambda: reg.fit_forest(train, LABEL, FEATURES, FOREST),
+        "boosted_trees": lambda: reg.fit_boosted_trees(train, LABEL, FEATURES, seed=FOREST.seed),
+        "linear": lambda: reg.fit_linear(train, LABEL, FEATURES, CODES),
+    }
+    scored = []
+    for name, fit in learners.items():
+        path = os.path.join(out_dir, name)
+        reg.save_model(fit(), path)
+        scored.append(reg.predict(reg.load_model(path), test).select(F.lit(name).alias("learner"), LABEL, "prediction"))
+    errors = reg.rmse(union_all(*scored), LABEL, "prediction", ["learner"])
+    baseline = reg.rmse(test.withColumn("prediction", mean_price), LABEL, "prediction").select(F.col("rmse").alias("baseline_rmse"))
+    return errors.join(F.broadcast(baseline)).select("learner", F.lit(known["rows"]).cast("bigint").alias("train_rows"), "test_rows", "rmse", "mae", "baseline_rmse")
+
+
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of model A's impurity reduction owed to each of its ten features."""
     rows = model_rows(spark, source_dir)
@@ -169,8 +203,7 @@ def train_price_forests(spark: SparkSession, source_dir: str, out_dir: str | Non
     train = spark.read.parquet(os.path.join(out_dir, "train"))
     out = []
     for name, feats in ((MODEL_A, list(FEATURES)), (MODEL_B, [SINGLE_FEATURE])):
-        rows = train.where(_usable(train, [LABEL, *feats]))
-        rows = materialize(rows)
+        rows = materialize(evenly_spread(train.where(_usable(train, [LABEL, *feats]))))
         model = reg.fit_forest(rows, LABEL, feats, FOREST)
         reg.save_model(model, os.path.join(out_dir, f"forest_{name.lower()}"))
         out.append((name, feats, FOREST.num_trees, FOREST.max_depth, rows.count()))
@@ -216,29 +249,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def score_new_listings(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def save_price_model(spark: SparkSession, source_dir: str, model_dir: str) -> str:
+    """Fit model A on the listings and save it with the category codes that its features use."""
+    listing_codes(read_listings(spark, source_dir)).write.mode("overwrite").parquet(os.path.join(model_dir, "category_codes"))
+    train = model_rows(spark, source_dir).where(F.col("side") == TRAIN)
+    reg.save_model(reg.fit_forest(train, LABEL, FEATURES, FOREST), os.path.join(model_dir, "forest_a"))
+    return model_dir
+
+
+def load_price_model(spark: SparkSession, model_dir: str):
+    """Model A and its category codes, as ``save_price_model`` left them."""
+    return reg.load_model(os.path.join(model_dir, "forest_a")), spark.read.parquet(os.path.join(model_dir, "category_codes"))
+
+
+def score_new_listings(spark: SparkSession, source_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Predict prices of newly ingested export lines with the saved all-feature forest.
 
-    Model A and the category codes come from house_listings and are saved,
-    then loaded for scoring; a line whose features are missing, negative or
-    have no code gets a null prediction.  Writes the scored listings.
+    ``model_dir`` holds a model from ``save_price_model``; nothing is fitted then.  Without
+    it, the model comes from house_listings and is saved first.  A line whose features are
+    missing, negative or have no code gets a null prediction.  Writes the scored listings.
     """
     from estatelab.plans.ingest import parsed_lines
     from estatelab.sources.exports import typed_listings
     out_dir = out_dir or job_dir(spark, source_dir, "score_new_listings")
-    listings = read_listings(spark, source_dir)
-    codes_path = os.path.join(out_dir, "category_codes")
-    listing_codes(listings).write.mode("overwrite").parquet(codes_path)
-    rows = model_rows(spark, source_dir)
-    model_path = os.path.join(out_dir, "forest_a")
-    reg.save_model(reg.fit_forest(rows.where(F.col("side") == TRAIN), LABEL, FEATURES, FOREST), model_path)
-
-    model = reg.load_model(model_path)
-    codes = spark.read.parquet(codes_path)
-    from estatelab.operators.encoding import apply_codes
+    model, codes = load_price_model(spark, model_dir or save_price_model(spark, source_dir, out_dir))
     new = typed_listings(parsed_lines(spark, source_dir))
-    coded = apply_codes(new, codes, CATEGORIES, CODE_SUFFIX)
-    coded = coded.withColumns({c: F.col(c).cast("double") for c in FEATURES})
+    coded = cast_numeric(apply_codes(new, codes, CATEGORIES, CODE_SUFFIX), FEATURES)
     ok = _usable(coded, list(FEATURES))
     scored = reg.predict(model, coded.where(ok)).select("file_name", "line_no", "prediction")
     rest = coded.where(~ok).select("file_name", "line_no", F.lit(None).cast("double").alias("prediction"))
@@ -273,7 +309,7 @@ def price_model_end_to_end(spark: SparkSession, source_dir: str, out_dir: str |
     typed = spark.read.parquet(typed_path).withColumn("content", F.xxhash64(*exports.FIELDS))
 
     keys = ("line_id", "content")
-    coded = coded_table(typed, keys, category_codes(typed, CATEGORIES))
+    coded = materialize(evenly_spread(coded_table(typed, keys, category_codes(typed, CATEGORIES))))
     rep = Repair(coded=coded, donor_rows=coded.where(F.col("valid")), key_cols=keys)
     repaired = repaired_table(rep, keep=keys)
     split = repaired.withColumn("side", F.when(is_train("content"), TRAIN).otherwise(TEST))
@@ -284,7 +320,7 @@ def price_model_end_to_end(spark: SparkSession, source_dir: str, out_dir: str |
 
     results = []
     for name, feats in ((MODEL_A, list(FEATURES)), (MODEL_B, [SINGLE_FEATURE])):
-        fit_rows = materialize(train.where(_usable(train, [LABEL, *feats])))
+        fit_rows = materialize(evenly_spread(train.where(_usable(train, [LABEL, *feats]))))
         path = os.path.join(out_dir, f"forest_{name.lower()}")
         reg.save_model(reg.fit_forest(fit_rows, LABEL, feats, FOREST), path)
         model = reg.load_model(path)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from estatelab.functions import cells
 from estatelab.operators.profiling import quality_report
-from estatelab.plans.cleaning import Repair, repair_log_rows, repaired_table
+from estatelab.operators import similarity
+from estatelab.plans.cleaning import Repair, donor_ties, repair_log_rows, repaired_table
 
 COLS = ("price", "distance", "bedrooms", "bathrooms")
 ROWS = [
@@ -124,7 +125,19 @@ def test_constant_column_is_left_out(spark):
     assert got.donor_id == 2 and got.score == pytest.approx(1.0)
 
 
-def test_search_matches_brute_force(spark):
+def test_tied_donors_are_ordered_by_value(spark):
+    rows = [(1, 10, 900.0, 2.0, 3.0), (1, 10, 400.0, 2.0, 3.0), (1, 10, 400.0, 2.0, 3.0), (1, 11, 100.0, 2.0, 3.0), (2, 5, 50.0, 3.0, 1.0), (7, 1, None, 2.0, 3.0), (8, 1, None, None, None)]
+    table = spark.createDataFrame(rows, "listing_id long, ingested_at long, price double, bedrooms double, bathrooms double")
+    cols = ("price", "bedrooms", "bathrooms")
+    table = table.withColumn("valid", ~cells.any_bad(table, cols))
+    got = {r.listing_id: r for r in donor_ties(Repair(coded=table, donor_rows=table.where("valid"), cols=cols)).collect()}
+    assert (got[7].donor_id, got[7].donor_ingested_at, got[7].tied_rows, got[7].donor_price) == (1, 10, 2, 400.0)
+    assert (got[8].donor_id, got[8].tied_rows, got[8].donor_price) == (None, 0, None)
+
+
+@pytest.mark.parametrize("task_queries", [100_000, 7])
+def test_search_matches_brute_force(spark, monkeypatch, task_queries):
+    monkeypatch.setattr(similarity, "TILE_QUERIES", task_queries)
     rng = np.random.default_rng(7)
     n_valid, n_bad, dims = 400, 60, 5
     good = rng.integers(0, 4, size=(n_valid, dims)).astype(float)  # small integers: many ties
