@@ -14,6 +14,8 @@ known from the corpus scores high and new prose falls back to its words.
 from __future__ import annotations
 
 import math
+import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,9 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelab.llm.words import column_words, distinct, mix, order_of, row_sequence, row_sums, run_starts, slices, text_bytes
+from estatelab.llm.words import column_words, distinct, mix, order_of, row_sequence, row_sums, run_starts, slices
 from estatelab.operators.joins import materialize
-from estatelab.session import ship_package
+from estatelab.session import output_root, ship_package
 
 TEXT_END, TEXT_START = np.uint64(0x1B873593CC9E2D51), np.uint64(0x85EBCA6BC2B2AE35)
 ALPHA = 0.1           # added to each word's count
@@ -36,6 +38,7 @@ LEVEL_BASE = 1.5
 HASHES = 6
 BITS = HASHES / math.log(2)
 GROUP_BYTES = 32 << 20  # text per group of counted n-grams
+KEY_BYTES = 5           # of an n-gram's hash tell it from the others of its range
 MAX_FILTER_BYTES = 512 << 20  # of the filter are broadcast at once
 
 
@@ -66,6 +69,17 @@ def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.searchsorted(_part(keys, parts), np.arange(parts + 1, dtype=np.uint64))
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    """The lowest KEY_BYTES of each hash, packed."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+
+
+def _long(packed: pa.Scalar) -> np.ndarray:
+    """Packed hashes as numbers."""
+    short = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, KEY_BYTES)
+    return np.pad(short, ((0, 0), (0, 8 - KEY_BYTES))).view("<u8").ravel()
+
+
 def _prepared(docs: DataFrame, id_column: str, text_column: str, held_out: Column) -> DataFrame:
     return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -216,7 +230,7 @@ class StoredFilter:
 
 
 def _entry(keys: np.ndarray, level: int) -> np.ndarray:
-    return mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+    return mix((keys & np.uint64((1 << 8 * KEY_BYTES) - 1)) + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
 
 
 def _probe(entries: np.ndarray, i: int) -> np.ndarray:
@@ -240,7 +254,8 @@ def build_filter(texts: DataFrame, groups: int) -> StoredFilter:
     """Count the training texts' words and word pairs and store the counts in a Bloom filter.
 
     Counts are merged by hash range, and each range is written by the task that merged it.
-    Every entry gets the same number of bits, so the filter grows with the n-grams.
+    Every entry gets the same number of bits, so the filter grows with the n-grams.  Within a
+    range, n-grams are told apart by 40 bits of their hash, which errs far less often than the filter.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,12 +264,12 @@ def build_filter(texts: DataFrame, groups: int) -> StoredFilter:
             starts = np.full(len(rows) - 1, TEXT_START)
             keys, counts = distinct(np.concatenate([tokens, starts, _pair(before, tokens)]))
             cuts = _cuts(keys, groups)
-            out = [(g, keys[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes())
+            out = [(g, _short(keys[a:b]).tobytes(), counts[a:b].astype(np.int32).tobytes())
                    for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
             yield pa.RecordBatch.from_pydict(dict(zip(("part", "keys", "counts"), map(list, zip(*out)))), schema=dealt)
 
     def store(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")])
+        keys = np.concatenate([_long(x) for x in table.column("keys")])
         counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("counts")]).astype(np.int64)
         keys, counts = distinct(keys, counts)
         levels = 1 + np.floor(np.log(counts) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
@@ -285,10 +300,7 @@ def build_filter(texts: DataFrame, groups: int) -> StoredFilter:
 
 
 def _levels(batch: pa.RecordBatch, counts: CountFilter) -> tuple[np.ndarray, np.ndarray]:
-    """Two levels for each token, its own and that of the pair it ends, and the rows' offsets.
-
-    What an earlier part of the filter found is in the column `levels`.
-    """
+    """Two levels for each token, its own and that of the pair it ends, and the rows' offsets."""
     tokens, before, rows = _ngrams(batch)
 
     def look_up(keys: np.ndarray) -> np.ndarray:
@@ -298,9 +310,13 @@ def _levels(batch: pa.RecordBatch, counts: CountFilter) -> tuple[np.ndarray, np.
         out[order] = np.repeat(counts.levels(keys[order][first]), np.diff(np.append(first, len(keys))))
         return out
 
-    levels = np.column_stack([look_up(tokens), look_up(_pair(before, tokens))])
-    earlier = text_bytes(batch.column("levels"))[0]
-    return (levels + earlier.reshape(-1, 2) if len(earlier) else levels), rows
+    return np.column_stack([look_up(tokens), look_up(_pair(before, tokens))]), rows
+
+
+def _ordered_keys(batch: pa.RecordBatch) -> np.ndarray:
+    """Equal only for rows with the same words in the same order."""
+    tokens, rows = _tokens(batch)
+    return mix(row_sums(mix(tokens + row_sequence(np.diff(rows)).astype(np.uint64)), rows)).view(np.int64)
 
 
 def _log_probabilities(own: np.ndarray, pairs: np.ndarray, start: float, rows: np.ndarray, tokens_seen: int, words_seen: int) -> np.ndarray:
@@ -328,8 +344,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     Rows that share an id are scored one by one.  An empty table gives no rows.
 
     The filter takes about 9 bits for each entry and is broadcast.  One of more than
-    `max_filter_bytes` is sent in parts, one after another; between them the texts are
-    stored with the levels found so far.  The scores do not depend on the number of parts.
+    `max_filter_bytes` is sent in parts, one after another.  Each part adds a table of the levels
+    that it finds, and these meet the texts once, at the end.  The scores do not depend on the
+    number of parts.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -341,32 +358,46 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
 
 def _scored(spark: SparkSession, texts: DataFrame, statistics: WordStatistics, stored: StoredFilter, max_filter_bytes: int) -> DataFrame:
     tokens_seen, words_seen, count_of = statistics.tokens, statistics.words, stored.counts
-    texts = texts.withColumn("levels", F.lit(bytearray()))
     start, shared = 0, None
+    parts = stored.parts(max_filter_bytes)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             levels, rows = _levels(batch, shared.value)
             ends = pa.py_buffer((2 * rows).astype(np.int32).tobytes())
             found = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, ends, pa.py_buffer(levels.tobytes())])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "text", "held_out")), found], ["id", "text", "held_out", "levels"])
+            yield pa.RecordBatch.from_arrays([pa.array(_ordered_keys(batch)), found], ["words", "levels"])
+
+    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield batch.append_column("words", pa.array(_ordered_keys(batch)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            levels, rows = _levels(batch, shared.value)
+            if shared is not None:
+                levels, rows = _levels(batch, shared.value)
+            else:
+                rows = _tokens(batch)[1]
+                levels = np.concatenate([sum(np.frombuffer(part, np.uint8) for part in found) for found in batch.column("levels").to_pylist()]).reshape(-1, 2)
             own, pairs = count_of[levels].T
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("held_out"), pa.array(_row_keys(batch, _tokens(batch)[0], rows)), pa.array(np.diff(rows)),
                  pa.array(_log_probabilities(own, pairs, count_of[start], rows, tokens_seen, words_seen))], ["id", "held_out", "key", "n_tokens", "score"])
 
-    for first, end in stored.parts(max_filter_bytes):
-        if shared is not None:
-            texts = materialize(texts.mapInArrow(probe, "id long, text string, held_out boolean, levels binary"))
-            shared.destroy()
+    folder = os.path.join(output_root(spark), f"levels-{uuid.uuid4().hex}")
+    for first, end in parts:
         part = stored.read(first, end)
         start += int(part.levels(np.array([TEXT_START]))[0])
         shared = spark.sparkContext.broadcast(part)
         del part
+        if len(parts) > 1:
+            texts.mapInArrow(probe, "words long, levels binary").write.parquet(f"{folder}/{first}")
+            shared.destroy()
+            shared = None
+    if len(parts) > 1:
+        # Equal texts find the same, and no two parts find the same n-gram.
+        found = spark.read.parquet(*[f"{folder}/{first}" for first, _ in parts]).groupBy("words").agg(F.collect_set("levels").alias("levels"))
+        texts = texts.mapInArrow(with_key, "id long, text string, held_out boolean, words long").join(found, "words")
     scored = texts.mapInArrow(score, "id long, held_out boolean, key long, n_tokens long, score double")
     # A key of several equal rows holds their sums.
     copies = F.col("tokens") / F.col("n_tokens")

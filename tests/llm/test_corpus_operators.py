@@ -51,8 +51,9 @@ def test_language_model_scores_do_not_depend_on_filter_parts(spark, monkeypatch)
     monkeypatch.setattr(language_model, "GROUP_BYTES", 20_000)
     rng = random.Random(6)
     docs = documents(spark, [(k, " ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(60))) for k in range(500)])
-    scores = [{r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 10 == 0, max_filter_bytes=size).collect()} for size in (1 << 20, 20_000)]
-    assert len(scores[0]) == 500 and scores[0] == pytest.approx(scores[1])
+    docs = docs.unionAll(docs.where("doc_id < 9"))
+    scores = [{(r.doc_id, k): r.score for k, r in enumerate(language_model.score_texts(docs, F.col("doc_id") % 10 == 0, max_filter_bytes=size).orderBy("doc_id", "score").collect())} for size in (1 << 20, 20_000)]
+    assert len(scores[0]) == 509 and scores[0] == pytest.approx(scores[1])
 
 
 def test_frequent_word_is_counted_once_per_slice(spark):
