@@ -4,8 +4,9 @@ One model counts toxic texts, the other ordinary texts.  Each predicts a letter
 to five before it in the same word, discounts its counts and backs off to a model of
 both classes together.  So an expression that is rare in either class, or only one of a
 family of words, is judged by what it shares with known ones.  A passage of eight bytes
-compares its two log-likelihoods, divided by its length, and a text is as toxic as its
-most toxic passage.
+compares its two log-likelihoods, divided by its length.  A text is judged by its most
+toxic passage next to its other passages and the whole, since texts of one language can
+all lean to one side.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from estatelab.session import ship_package
 
 ORDER = 6                # bytes of a run: five of context and the one predicted
 DISCOUNT = 0.75          # of the shared counts
-CLASS_DISCOUNT = 10      # of a class's own counts
+CLASS_DISCOUNT = 2       # of a class's own counts
 PASSAGE = 8              # bytes
+UPPER_SHARE = 0.02       # of a text's passages lie above the one that stands for the others
 SAMPLE_PER_LABEL = 4000  # labelled texts of each label at most
 CALIBRATION_SHARE = 5    # one sampled text in five calibrates
 TABLE = 22               # bits of the hash table of runs
@@ -53,11 +55,14 @@ def _slot(runs: np.ndarray, bits: int = TABLE) -> np.ndarray:
     return (runs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
 
 
-def _worst_passage(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The highest mean of a passage in each text."""
+def _passages(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text: the mean of its highest passage, of one that few passages exceed, and of the whole text."""
     sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
     ends = np.minimum(np.arange(PASSAGE, len(values) + PASSAGE), np.repeat(offsets[1:], np.diff(offsets)))
-    return np.maximum.reduceat((sums[ends] - sums[:-1]) / PASSAGE, offsets[:-1])
+    means = (sums[ends] - sums[:-1]) / PASSAGE
+    exceeded = (np.diff(offsets) * UPPER_SHARE).astype(np.int64)
+    upper = [-np.partition(-means[a:b], k)[k] for a, b, k in zip(offsets[:-1], offsets[1:], exceeded)]
+    return np.column_stack([np.maximum.reduceat(means, offsets[:-1]), upper, (sums[offsets[1:]] - sums[offsets[:-1]]) / np.diff(offsets)])
 
 
 @dataclass(frozen=True)
@@ -69,20 +74,20 @@ class ToxicityModel:
 
     runs: np.ndarray
     contexts: np.ndarray
-    slope: float = 1.0
+    slopes: np.ndarray
     bias: float = 0.0
 
-    def ratio(self, column: pa.Array) -> np.ndarray:
-        """Toxic less ordinary log-likelihood, normalised by length, of each text's worst passage."""
+    def ratios(self, column: pa.Array) -> np.ndarray:
+        """Toxic less ordinary log-likelihood, normalised by length, of each text's passages and whole."""
         letters, offsets = _letters(column)
         runs = _runs(letters)
         found = self.runs[_slot(runs)]
         unseen = np.flatnonzero(np.isnan(found))
         found[unseen] = self.contexts[_slot(runs[unseen] >> np.uint64(8))]
-        return _worst_passage(found, offsets)
+        return _passages(found, offsets)
 
     def predict(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.ratio(column) + self.bias, -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(self.ratios(column) @ self.slopes + self.bias, -500, 500)))
 
 
 def _estimate(runs: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> ToxicityModel:
@@ -110,19 +115,20 @@ def _estimate(runs: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> Toxi
     order = np.argsort(toxic + ordinary, kind="stable")  # of runs that share a slot the commonest stays
     table[_slot(runs[order])] = (logs[0] - logs[1])[order]
     contexts[_slot(runs[context] >> np.uint64(8))] = backoffs[0] - backoffs[1]
-    return ToxicityModel(table, contexts)
+    return ToxicityModel(table, contexts, np.zeros(3))
 
 
-def _calibrate(ratios: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the label on the ratio by Newton's method, lightly regularised."""
-    scale = float(ratios.std()) or 1.0
-    x = np.column_stack([ratios / scale, np.ones(len(ratios))])
-    beta = np.zeros(2)
+def _calibrate(ratios: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression of the label on the ratios by Newton's method, lightly regularised."""
+    middle, scale = ratios.mean(axis=0), ratios.std(axis=0) + 1e-9
+    x = np.column_stack([(ratios - middle) / scale, np.ones(len(ratios))])
+    beta = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        curve = (x * (weights * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
+        curve = (x * (weights * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(beta))
         beta += np.linalg.solve(curve, x.T @ (weights * (toxic - p)) - 1e-2 * beta)
-    return beta[0] / scale, beta[1]
+    slopes = beta[:-1] / scale
+    return slopes, float(beta[-1] - middle @ slopes)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
@@ -153,12 +159,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
     if not counts.num_rows or share in (0, 1):
         level = math.log((share + 1e-6) / (1 - share + 1e-6))
-        return ToxicityModel(np.zeros(1 << TABLE, np.float32), np.zeros(1 << TABLE, np.float32), 0.0, level)
+        return ToxicityModel(np.zeros(1 << TABLE, np.float32), np.zeros(1 << TABLE, np.float32), np.zeros(3), level)
     runs, toxic, ordinary = (counts.column(c).to_numpy() for c in ("run", "toxic", "ordinary"))
     order = np.argsort(runs)
     model = _estimate(runs[order].view(np.uint64), toxic[order], ordinary[order])
     held = score_texts(sample.where("calibrates"), model, raw=True).select("toxic", "score").toArrow()
-    ratios, truth = held.column("score").to_numpy(), held.column("toxic").to_numpy()
+    if not held.num_rows:
+        return model
+    ratios, truth = np.array(held.column("score").to_pylist()), held.column("toxic").to_numpy()
     # The sample holds more toxic texts than the corpus; weights restore their share.
     weights = np.where(truth == 1, share / max(1, (truth == 1).sum()), (1 - share) / max(1, (truth == 0).sum())) * len(truth)
     return ToxicityModel(model.runs, model.contexts, *_calibrate(ratios, truth, weights))
@@ -167,7 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
 def score_texts(docs: DataFrame, model: ToxicityModel, text_column: str = "text", raw: bool = False) -> DataFrame:
     """Add score, the probability that a text is toxic, to the rows of docs, replacing a column of that name.
 
-    With `raw` the score is the difference of the length-normalised log-likelihoods.  Null
+    With `raw` the score is the list of its log-likelihood ratios.  Null
     and empty texts show next to none.  The model, of fixed size, is broadcast.
     """
     ship_package(docs.sparkSession)
@@ -177,10 +185,10 @@ def score_texts(docs: DataFrame, model: ToxicityModel, text_column: str = "text"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            values = shared.value.ratio(batch.column("text")) if raw else shared.value.predict(batch.column("text"))
+            values = list(shared.value.ratios(batch.column("text"))) if raw else shared.value.predict(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(values)], ["row", "score"])
 
-    found = rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    found = rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score {'array<double>' if raw else 'double'}")
     return found.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "score"), "score")
 
 
