@@ -23,12 +23,11 @@ from estatelab.session import ship_package
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 SIZES = (3, 4)
-SAMPLE_PER_LANGUAGE = 1000  # training texts of each language at most; up to 1000, every task thins out its own rows first
+SAMPLE_PER_LANGUAGE = 1000  # training texts of each language at most
 EPOCHS = 4
 RATE = 2.0
 CALIBRATION_SHARE = 5       # one sampled text in five calibrates
 LOST_SHARE = 0.001          # share of rightly classified texts that rejection may cost
-MARGIN = 0.1                # texts this far from chance to certainty are never rejected
 UNKNOWN = "und"
 
 
@@ -114,15 +113,14 @@ def _train(rows: list[tuple[np.ndarray, np.ndarray, int]], languages: list[str])
     temperature = float(temperatures[int(np.argmin(loss))])
     found = _softmax(logits / temperature)
     right = found.max(axis=1)[found.argmax(axis=1) == truth]
-    chance = 1 / len(languages)
-    threshold = min(float(np.quantile(right, LOST_SHARE)) if len(right) else 0.0, chance + MARGIN * (1 - chance))
+    threshold = float(np.quantile(right, LOST_SHARE)) if len(right) else 0.0
     return LanguageModel(languages, np.vstack([weights, np.zeros(len(languages))]).T.astype(np.float32).copy(), bias, temperature, threshold)
 
 
 def fit_languages(docs: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on up to `per_language` texts of each language, chosen by a hash of the text.
+    """Fit on up to `per_language` distinct texts of each language, chosen by a hash of the text.
 
-    Rows without text or language are left out.  Without any row the model knows no language
+    Only hashes are ranked, so no more than the chosen texts are sent anywhere.  Rows without text or language are left out.  Without any row the model knows no language
     and rejects everything.
     """
     ship_package(docs.sparkSession)
@@ -140,8 +138,9 @@ def fit_languages(docs: DataFrame, text_column: str = "text", language_column: s
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())], ["lang", "buckets", "shares"])
 
     known = docs.select(F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("lang")).where("text is not null and lang is not null")
-    keyed = known.select("lang", "text", F.xxhash64("text").alias("key"))
-    chosen = keyed.withColumn("at", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("at") <= per_language)
+    keyed = known.withColumn("key", F.xxhash64("text"))
+    ranked = keyed.select("lang", "key").distinct().withColumn("at", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
+    chosen = keyed.join(F.broadcast(ranked.where(F.col("at") <= per_language).drop("at")), ["lang", "key"]).dropDuplicates(["lang", "key"])
     sample = sorted((r["lang"], bytes(r["buckets"]), bytes(r["shares"])) for r in
                     chosen.select("lang", "text").mapInArrow(count, "lang string, buckets binary, shares binary").toLocalIterator())
     languages = sorted({lang for lang, *_ in sample})

@@ -147,6 +147,8 @@ def test_languages_of_held_out_texts(spark, odd):
     model = language_id.fit_languages(docs.where("doc_id % 4 <> 2"))
     got = language_id.identify(docs.where("doc_id % 4 = 2 and lang is not null"), model).collect()
     assert got and all(r.lang_pred == r.lang and not r.rejected for r in got)
+    other = documents(spark, [(k, " ".join(rng.choices(["qoph", "xylo", "vext", "jaw"], k=20))) for k in range(50)])
+    assert language_id.identify(other, model).where("rejected").count() > 45  # a language that it never saw
     strange = {r.doc_id: r for r in language_id.identify(documents(spark, odd), model).collect()}
     assert all(strange[k].lang_pred == "und" and strange[k].rejected for k in (1, 2, 3, 7)) and strange[4].lang_pred in words
     assert {r.lang_pred for r in language_id.identify(docs, language_id.fit_languages(docs.limit(0))).collect()} == {"und"}
@@ -159,6 +161,10 @@ def test_toxicity_of_held_out_texts(spark, odd):
     docs, labels = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
     got = toxicity.predict_toxicity(docs, labels, F.col("doc_id") % 5 == 0).where("held_out").collect()
     assert all(r.predicted == (r.doc_id % 4 == 0) for r in got)
+    other = [(k, " ".join(rng.choices(["markt", "garten", "fenster", "fluss"], k=40) + (["dummbatz"] if k % 4 == 0 else [])), int(k % 4 == 0)) for k in range(1000, 1400)]
+    both = spark.createDataFrame([r[:2] for r in rows + other], "doc_id long, text string"), spark.createDataFrame([(r[0], r[2]) for r in rows + other], "doc_id long, toxic int")
+    got = toxicity.predict_toxicity(*both, F.col("doc_id") % 5 == 0).where("held_out").collect()
+    assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in got if r.doc_id >= 1000]) > 0.95  # fewer texts, in another language
     strange = toxicity.predict_toxicity(documents(spark, odd), labels.limit(0), F.lit(False)).collect()
     assert len(strange) == len(odd) and all(0 <= r.score <= 1 for r in strange)
 
