@@ -139,7 +139,11 @@ def fit_languages(docs: DataFrame, text_column: str = "text", language_column: s
 
     known = docs.select(F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("lang")).where("text is not null and lang is not null")
     keyed = known.withColumn("key", F.xxhash64("text"))
-    ranked = keyed.select("lang", "key").distinct().withColumn("at", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
+    keys = keyed.select("lang", "key").distinct()
+    # Of a language with very many texts, about twice as many hashes as needed are ranked.
+    thinned = F.pmod("key", F.greatest(F.lit(1), F.floor(F.col("texts") / (2 * per_language)))) == 0
+    keys = keys.join(F.broadcast(keys.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))), "lang").where(thinned)
+    ranked = keys.select("lang", "key", F.row_number().over(Window.partitionBy("lang").orderBy("key")).alias("at"))
     chosen = keyed.join(F.broadcast(ranked.where(F.col("at") <= per_language).drop("at")), ["lang", "key"]).dropDuplicates(["lang", "key"])
     sample = sorted((r["lang"], bytes(r["buckets"]), bytes(r["shares"])) for r in
                     chosen.select("lang", "text").mapInArrow(count, "lang string, buckets binary, shares binary").toLocalIterator())
