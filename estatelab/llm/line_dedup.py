@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelab.llm.words import Words, mix, order_of, row_sequence, row_sums, run_starts, slices, split_words, text_bytes
+from estatelab.llm.words import Words, mix, row_sequence, row_sums, run_starts, slices, split_words, text_bytes
 from estatelab.session import ship_package
 
 WRAP = 16     # lines of more words are wrapped
@@ -71,13 +72,23 @@ def _row_keys(batch: pa.RecordBatch, texts: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per text with lines to remove: its key and the numbers of these wrapped lines."""
+    """Per text with lines to remove: its key and the numbers of these wrapped lines.
+
+    A slice of texts sends each distinct window once, with its first place, to the group of the
+    window's hash and learns whether that is the first place of all.  So a frequent window costs
+    one entry for each slice.
+    """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP_BYTES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 << 20):
+        """Per slice of texts: its distinct windows with their first places, dealt by hash, and one row with all places.
+
+        The slice's own row has a part from `groups` on and passes the next step as it is.
+        """
+        task = TaskContext.get().partitionId()
+        for k, batch in enumerate(slices(batches, "text", 16 << 20)):
             lines, rows, texts = _lines(batch.column("text"))
             keys, ids = _row_keys(batch, texts)
             counts = np.maximum(np.diff(rows) - WINDOW + 1, 0)
@@ -87,47 +98,59 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
             row = np.repeat(np.arange(len(counts)), counts)
             at = rows[:-1][row] + place
             windows = mix(lines[at] + mix(lines[at + 1] + mix(lines[at + 2])))
-            order = order_of(windows)
+            order = np.lexsort((place, keys[row], ids[row], windows))
             windows, row, place = windows[order], row[order].astype(np.int32), place[order].astype(np.int32)
-            cuts = np.searchsorted(((windows >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32), np.arange(groups + 1, dtype=np.uint64))
-            out = {n: [] for n in dealt.names}
-            for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                if a < b:
-                    some, own = np.unique(row[a:b], return_inverse=True)
-                    for name, value in zip(dealt.names[1:], (windows[a:b], own.astype(np.int32), place[a:b], keys[some], ids[some])):
-                        out[name].append(value.tobytes())
-                    out["part"].append(g)
-            yield pa.RecordBatch.from_pydict(out, schema=dealt)
-
-    def later(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
-        ids, keys, own = read("ids", np.int64), read("keys", np.int64), read("row", np.int32)
-        windows, place = np.concatenate(read("windows", np.uint64)), np.concatenate(read("place", np.int32))
-        order = order_of(windows)
+            first = run_starts(windows)
+            found = {"windows": windows[first], "ids": ids[row[first]], "keys": keys[row[first]], "place": place[first]}
+            cuts, number = np.searchsorted(((found["windows"] >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32), np.arange(groups + 1, dtype=np.uint64)), (task << 32) + k
+            out = [{"part": g, "slice": number, **{n: v[a:b].tobytes() for n, v in found.items()}} for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            out.append({"part": groups + (31 * task + k) % groups, "slice": number, "keys": keys.tobytes(), "row": row.tobytes(), "place": place.tobytes(),
+                        "times": np.diff(np.append(first, len(windows))).astype(np.int32).tobytes()})
+            yield pa.RecordBatch.from_pylist(out, schema=dealt)
+
+    def read(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
+        return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+    def judge(table: pa.Table) -> pa.Table:
+        """Tell each slice which of its windows have their very first place there."""
+        own = table.select(["part", "slice", "keys", "row", "place", "times"])
+        if table.column("part")[0].as_py() >= groups:
+            return own.append_column("firsts", pa.nulls(table.num_rows, pa.binary()))
+        windows = read(table.column("windows"), np.uint64)
+        sizes = [len(w) for w in windows]
+        windows = np.concatenate(windows)
+        ids, keys, place = (np.concatenate(read(table.column(n), kind)) for n, kind in (("ids", np.int64), ("keys", np.int64), ("place", np.int32)))
+        order = np.lexsort((place, keys, ids, windows))
         first = run_starts(windows[order])
-        lengths = np.diff(np.append(first, len(order)))
-        again = order[np.repeat(lengths > 1, lengths)]  # occurrences of repeated windows only
-        group = np.repeat(np.arange(len(first)), lengths)[np.repeat(lengths > 1, lengths)]
-        id_of, key_of = (np.concatenate([v[o] for v, o in zip(values, own)])[again] for values in (ids, keys))
-        ranked = np.lexsort((place[again], key_of, id_of, group))
-        again, group, key_of = again[ranked], group[ranked], key_of[ranked]
-        starts = run_starts(group)
-        original = np.zeros(len(again), bool)
-        original[starts] = True
+        lead = np.empty(len(order), np.int64)
+        lead[order] = np.repeat(order[first], np.diff(np.append(first, len(order))))
         # Copies of a row have the same key and so lose the same lines.
-        lead = np.repeat(starts, np.diff(np.append(starts, len(group))))
-        original |= (key_of == key_of[lead]) & (place[again] == place[again[lead]])
-        key_of, place = key_of[~original], place[again[~original]]
-        by_key = np.argsort(key_of, kind="stable")
-        key_of, place = key_of[by_key], place[by_key]
-        first = run_starts(key_of)
-        return pa.Table.from_arrays([pa.array(key_of[first]), pa.ListArray.from_arrays(pa.array(np.append(first, len(place)), pa.int32()), pa.array(place, pa.int32()))],
+        firsts = np.split((keys == keys[lead]) & (place == place[lead]), np.cumsum(sizes)[:-1])
+        nothing = pa.nulls(table.num_rows, pa.binary())
+        return pa.Table.from_arrays([own.column("part"), own.column("slice"), *[nothing] * 4, pa.array([f.tobytes() for f in firsts], pa.binary())], schema=judged)
+
+    def later(table: pa.Table) -> pa.Table:
+        """By row key, all places of a slice's windows but their very first ones."""
+        table = table.sort_by("part")
+        own, told = table.slice(table.num_rows - 1), table.slice(0, table.num_rows - 1)
+        keys, row, place, times = (read(own.column(n), kind)[0] for n, kind in (("keys", np.int64), ("row", np.int32), ("place", np.int32), ("times", np.int32)))
+        keys, lead = keys[row], np.repeat(np.cumsum(times) - times, times)
+        firsts = np.repeat(np.concatenate(read(told.column("firsts"), bool)), times)
+        again = ~(firsts & (keys == keys[lead]) & (place == place[lead]))
+        keys, place = keys[again], place[again]
+        order = np.argsort(keys, kind="stable")
+        keys, place = keys[order], place[order]
+        first = run_starts(keys)
+        return pa.Table.from_arrays([pa.array(keys[first]), pa.ListArray.from_arrays(pa.array(np.append(first, len(place)), pa.int32()), pa.array(place, pa.int32()))],
                                     names=["key", "windows"])
 
-    dealt = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("windows", "row", "place", "keys", "ids"))])
-    return (texts.mapInArrow(deal, "part int, windows binary, row binary, place binary, keys binary, ids binary")
-            .groupBy("part").applyInArrow(later, "key long, windows array<int>")
-            .groupBy("key").agg(F.flatten(F.collect_list("windows")).alias("windows")))
+    binary = lambda *names: [(n, pa.binary()) for n in names]
+    place_of = [("part", pa.int32()), ("slice", pa.int64())]
+    dealt, judged = pa.schema(place_of + binary("windows", "ids", "keys", "row", "place", "times")), pa.schema(place_of + binary("keys", "row", "place", "times", "firsts"))
+    kinds = lambda schema: ", ".join(f"{f.name} {'int' if f.name == 'part' else 'long' if f.name == 'slice' else 'binary'}" for f in schema)
+    return (texts.mapInArrow(deal, kinds(dealt)).groupBy("part").applyInArrow(judge, kinds(judged))
+            .groupBy("slice").applyInArrow(later, "key long, windows array<int>")
+            .groupBy("key").agg(F.first("windows").alias("windows")))  # copies of a row in other slices lose the same
 
 
 def _without(text: str, windows: np.ndarray) -> tuple[str, int]:

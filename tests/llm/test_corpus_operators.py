@@ -104,6 +104,30 @@ def test_repeated_passages_inside_paragraphs(spark):
     assert left[:41] == text("c", 41).split() and left[-33:] == text("d", 33).split()
 
 
+def test_repeated_lines_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP_BYTES", 3000)
+    rng = random.Random(8)
+    rows = [(k, "\n".join(rng.choice(["menu", "about us", "contact", f"own {k % 9}", "x y"]) for _ in range(rng.randint(0, 12)))) for k in range(150)]
+    rows += [(k, "menu\nabout us\ncontact") for k in range(150, 220)] + [rows[3], rows[3], (None, rows[5][1])]
+    seen, want = set(), []
+    for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0])):
+        lines = [line for line in text.split("\n") if line]
+        gone = set()
+        for at in range(len(lines) - 2):
+            window = tuple(lines[at:at + 3])
+            gone |= set(range(at, at + 3)) if window in seen else set()
+            seen.add(window)
+        want += [(-1 if i is None else i, "\n".join(line for k, line in enumerate(lines) if k not in gone))] * rows.count((i, text))
+    docs = documents(spark, rows).repartition(7)
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in line_dedup.remove_repeated_lines(docs).collect()) == sorted(want)
+
+
+def test_frequent_lines_are_sent_once_per_slice(spark):
+    text = "one line\nanother line\na third line"
+    found = line_dedup.repeated_lines(documents(spark, [(k, text) for k in range(500)]).coalesce(1))
+    assert found.count() == 499
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     rng = np.random.default_rng(0)
     prints = rng.integers(0, 1 << 62, 3000, dtype=np.uint64)
