@@ -16,16 +16,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
-import os
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelab.llm.folders import full_address, open_folder
 from estatelab.session import output_root, ship_package
 
 FILE_BYTES = 64 << 20        # compressed size after which a new file starts
@@ -37,10 +36,6 @@ LEVEL = 4
 DATE = "1970-01-01T00:00:00Z"
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), os.path.abspath(folder))
-
-
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -118,7 +113,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     shard = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda b: b <= F.coalesce(F.col("id"), F.lit(-1 << 63))))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, top = _open(folder)
+        system, top = open_folder(address)
         stream, current, part, name, records, size, link, last, copy = None, None, 0, "", 0, 0, None, None, 0
         done = []
 
@@ -153,9 +148,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
         if done:
             yield pa.RecordBatch.from_pylist(done, schema=pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())]))
 
-    system, top = _open(folder)
+    address = full_address(spark, folder)
+    system, top = open_folder(address)
     system.create_dir(top, recursive=True)
-    sorted_rows = (both.withColumn("shard", shard).repartition(shards, "shard")
+    sorted_rows = (both.withColumn("shard", shard).repartitionById(shards, "shard")
                    .sortWithinPartitions("shard", "id", "digest", F.col("html").isNotNull(), "url"))
     sorted_rows.mapInArrow(write, "file string, records long, bytes long").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
@@ -168,11 +164,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     payload, record_type and refers_to.  A record whose digest doesn't fit its block is an error.
     """
     ship_package(spark)
+    address = full_address(spark, folder)
     schema = pa.schema([("id", pa.int64()), ("url", pa.string()), ("payload", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, top = _open(folder)
+        system, top = open_folder(address)
         for name in (n for batch in batches for n in batch.column("file").to_pylist()):
             rows, size = [], 0
             with system.open_input_stream(f"{top}/{name}", compression=None) as stream:
@@ -194,7 +191,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return files.repartition(max(1, files.count()), "file").mapInArrow(
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(
         read, "id long, url string, payload string, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
