@@ -5,27 +5,34 @@ inverted file: for each pivot, the place it takes in every vector's order.  A qu
 up, over its own nearest pivots, how far their places differ (the footrule distance).
 The closest half of the block is then ranked by the exact inner product.
 
+Each task indexes its share of the vectors once and then reads the queries, which lie in
+the shared output folder, block by block.
+
 Vectors without clusters need long orders and a wide second look; the figures here give
 a recall of about 0.97 on uniformly spread vectors of 64 dimensions.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estatelab.session import ship_package
+from estatelab.llm.folders import full_address, open_folder
+from estatelab.session import output_root, ship_package
 
 PIVOTS = 256
 ORDER = 64              # nearest pivots kept for each vector
 RERANKED = 0.5          # share of a block ranked by the exact measure
 LEAST_RERANKED = 400
 BLOCK = 4096            # vectors that share an inverted file
-QUERY_BLOCK = 20_000    # queries broadcast at once
+QUERY_BLOCK = 4096      # queries that a task reads at once
+TASK_BYTES = 64 << 20   # of vectors that a task holds
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -78,57 +85,55 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_column: str = "vec_id"
     ship_package(spark)
     rows = usable(vectors, id_column, vector_column)
     sample = rows.select("vector").orderBy(F.xxhash64("id"), "vector").limit(PIVOTS).toArrow().column(0).combine_chunks()
-    found = None
-    block: list = []
-
-    def search(queries: list) -> DataFrame:
-        ids, matrix = np.array([q["id"] for q in queries]), np.array([q["vector"] for q in queries])
-        pivots = _unit(_matrix(sample))
-        return _search(rows, spark.sparkContext.broadcast((ids, matrix, pivot_order(matrix, pivots), pivots)), k)
-
-    for query in rows.withColumnRenamed("id", id_column).where(is_query).withColumnRenamed(id_column, "id").toLocalIterator():
-        block.append(query)
-        if len(block) == QUERY_BLOCK:
-            part = search(block)
-            found, block = part if found is None else found.unionAll(part), []
-    if block:
-        part = search(block)
-        found = part if found is None else found.unionAll(part)
-    if found is None:
+    if not len(sample):
         return spark.createDataFrame([], f"query_id long, rank int, {id_column} long, score double")
+    pivots = _unit(_matrix(sample))
+    folder = f"{output_root(spark)}/queries-{uuid.uuid4().hex}"
+    rows.withColumnRenamed("id", id_column).where(is_query).withColumnRenamed(id_column, "id").write.parquet(folder)
+    tasks = max(spark.sparkContext.defaultParallelism, rows.count() * 8 * pivots.shape[1] // TASK_BYTES)
+    found = _search(rows.repartition(tasks), full_address(spark, folder), pivots, k)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))
 
 
-def _search(rows: DataFrame, shared, k: int) -> DataFrame:
-    """The k best of every partition for each query."""
+def _search(rows: DataFrame, queries: str, pivots: np.ndarray, k: int) -> DataFrame:
+    """The k best of every task's vectors for each query stored in the folder `queries`."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, matrix, orders, pivots = shared.value
-        best = [(np.empty(0), np.empty(0, np.int64))] * len(queries)
+        index = []
         for whole in batches:
             for batch in (whole.slice(at, BLOCK) for at in range(0, whole.num_rows, BLOCK)):
-                ids, own = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
-                places = inverted_file(pivot_order(own, pivots), len(pivots))
-                count = min(len(ids), max(LEAST_RERANKED, int(RERANKED * len(ids))))
-                for q in range(len(queries)):
-                    distance = footrule(orders[q], places)
-                    near = np.flatnonzero((distance <= np.partition(distance, count - 1)[count - 1]) & (ids != queries[q]))
-                    score = own[near] @ matrix[q]
-                    if len(near) > k:
-                        near = near[score >= np.partition(score, len(near) - k)[len(near) - k] - 1e-9 * np.abs(score).max()]
-                    # Summed row by row, so that equal vectors have equal scores.
-                    score = (own[near] * matrix[q]).sum(axis=1)
-                    best[q] = _best(np.concatenate([best[q][0], score]), np.concatenate([best[q][1], ids[near]]), k)
-        lengths = [len(ids) for _, ids in best]
-        if sum(lengths):
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(queries, lengths)), pa.array(np.concatenate([i for _, i in best])),
-                                              pa.array(np.concatenate([s for s, _ in best]))], ["query_id", "id", "score"])
+                own = _matrix(batch.column("vector"))
+                index.append((batch.column("id").to_numpy(), own, inverted_file(pivot_order(own, pivots), len(pivots))))
+        system, top = open_folder(queries)
+        stored = dataset(top, filesystem=system, format="parquet")
+        for block in stored.to_batches(batch_size=QUERY_BLOCK, batch_readahead=1, fragment_readahead=1) if index else ():
+            if block.num_rows:
+                asking, matrix = block.column("id").to_numpy(), _matrix(block.column("vector"))
+                orders, best = pivot_order(matrix, pivots), [(np.empty(0), np.empty(0, np.int64))] * len(asking)
+                for part in index:
+                    best = [_better(*own, *part, k) for own in zip(best, asking, matrix, orders)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(asking, [len(ids) for _, ids in best])), pa.array(np.concatenate([i for _, i in best])),
+                                                  pa.array(np.concatenate([s for s, _ in best]))], ["query_id", "id", "score"])
 
     return rows.mapInArrow(search, "query_id long, id long, score double")
 
 
+def _better(best: tuple[np.ndarray, np.ndarray], asking: int, vector: np.ndarray, order: np.ndarray, ids: np.ndarray, own: np.ndarray,
+            places: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids of a query's k best vectors among those found so far and a block of the index."""
+    count = min(len(ids), max(LEAST_RERANKED, int(RERANKED * len(ids))))
+    distance = footrule(order, places)
+    near = np.flatnonzero((distance <= np.partition(distance, count - 1)[count - 1]) & (ids != asking))
+    score = own[near] @ vector
+    if len(near) > k:
+        near = near[score >= np.partition(score, len(near) - k)[len(near) - k] - 1e-9 * np.abs(score).max()]
+    # Summed row by row, so that equal vectors have equal scores.
+    score = (own[near] * vector).sum(axis=1)
+    return _best(np.concatenate([best[0], score]), np.concatenate([best[1], ids[near]]), k)
+
+
 def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest(spark.read.parquet(f"{source_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
