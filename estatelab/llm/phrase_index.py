@@ -29,14 +29,14 @@ from estatelab.session import ship_package
 WINDOW = 13
 SEGMENT_BYTES = 8 << 20
 BLOCK_WORDS = 500_000     # words of test items searched, and broadcast, at once
-MAX_TERMS = 4_000_000     # distinct words that may be broadcast to thin out the index
+TERM_BITS = 25            # leading bits of a word's hash that decide whether the index needs it
 
 _SEGMENT = pa.schema([("segment", pa.int64()), ("ids", pa.list_(pa.int64())), ("lengths", pa.binary()), ("terms", pa.binary()),
                       ("starts", pa.binary()), ("positions", pa.binary())])
 
 
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", terms: np.ndarray | None = None) -> DataFrame:
-    """Index all texts; with `terms`, only the postings of these sorted word hashes are stored.
+    """Index all texts; with `terms`, a bitmap made by `sought_terms`, only the postings of these words are stored.
 
     The result is stored in the checkpoint folder and can be written and read as Parquet.
     Null and empty texts have no postings but stay in the index.
@@ -52,7 +52,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             positions = np.arange(len(words.hashes), dtype=np.int32)
             hashes = words.hashes
             if wanted is not None:
-                kept = _members(hashes, wanted.value)
+                kept = wanted.value[hashes >> np.uint64(64 - TERM_BITS)]
                 hashes, positions = hashes[kept], positions[kept]
             order = order_of(hashes)
             hashes = hashes[order]
@@ -64,21 +64,10 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             number += 1
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return materialize(texts.mapInArrow(segments, "segment long, ids array<long>, lengths binary, terms binary, starts binary, positions binary"))
-
-
-def _members(values: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
-    """Which hashes are in a sorted set; a bitmap of their upper bits spares most searches."""
-    if not len(sorted_set):
-        return np.zeros(len(values), bool)
-    shift = np.uint64(64 - 22)
-    bitmap = np.zeros(1 << 22, bool)
-    bitmap[sorted_set >> shift] = True
-    out = bitmap[values >> shift]
-    maybe = np.flatnonzero(out)
-    at = np.minimum(np.searchsorted(sorted_set, values[maybe]), len(sorted_set) - 1)
-    out[maybe] = sorted_set[at] == values[maybe]
-    return out
+    index = materialize(texts.mapInArrow(segments, "segment long, ids array<long>, lengths binary, terms binary, starts binary, positions binary"))
+    if wanted is not None:
+        wanted.destroy()
+    return index
 
 
 @dataclass(frozen=True)
@@ -139,11 +128,11 @@ def _merge(spans: list[tuple[int, int]]) -> list[dict]:
     return merged
 
 
-def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
-    """One row per text: segment and row in it, id, n_words, merged word spans hit, and the items found.
+def search(index: DataFrame, phrases: Phrases, slop: int = 0, only_hit: bool = False) -> DataFrame:
+    """One row per text (or per text hit): segment and row in it, id, n_words, merged word spans hit, and the items found.
 
     With `slop` above 0 a phrase also matches where each word lies at most so many words
-    from its place.  The phrases are broadcast; `contamination` bounds them.
+    from its place.  The phrases are broadcast while the search runs; its result is stored.
     """
     shared = index.sparkSession.sparkContext.broadcast(phrases)
     hit = pa.schema([("segment", pa.int64()), ("row", pa.int32()), ("id", pa.int64()), ("n_words", pa.int64()),
@@ -164,7 +153,10 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
                     "n_words": lengths.astype(np.int64), "spans": [_merge(spans.get(r, [])) for r in rows],
                     "items": [sorted(items.get(r, ())) for r in rows]}, schema=hit)
 
-    return index.mapInArrow(find, "segment long, row int, id long, n_words long, spans array<struct<first:int,end:int>>, items array<long>")
+    found = index.mapInArrow(find, "segment long, row int, id long, n_words long, spans array<struct<first:int,end:int>>, items array<long>")
+    found = materialize(found.where(F.size("spans") > 0) if only_hit else found)
+    shared.destroy()
+    return found
 
 
 def _blocks(items: DataFrame, width: int) -> Iterator[Phrases]:
@@ -180,15 +172,23 @@ def _blocks(items: DataFrame, width: int) -> Iterator[Phrases]:
         yield Phrases.windows(block, width)
 
 
-def _terms(items: DataFrame) -> np.ndarray | None:
-    """The distinct words of the items, or None when there are too many to broadcast."""
+def sought_terms(items: DataFrame, text_column: str = "text") -> np.ndarray:
+    """Which leading bits the hashes of the items' words have.
+
+    The bitmap has one size however many words there are; a word that shares its leading
+    bits with one of them only costs its postings.
+    """
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([pa.array(np.sort(column_words(batch.column("text"), ALPHANUMERIC).hashes).view(np.int64))], ["term"])
+            found = np.unique(column_words(batch.column("text"), ALPHANUMERIC).hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found >> 6), pa.array(np.int64(1) << (found & 63))], ["place", "bits"])
 
-    found = items.mapInArrow(words, "term long").distinct().limit(MAX_TERMS + 1).toArrow().column("term").to_numpy()
-    return np.sort(found.view(np.uint64)) if len(found) <= MAX_TERMS else None
+    found = (items.select(F.col(text_column).alias("text")).mapInArrow(words, "place long, bits long")
+             .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
+    bitmap = np.zeros(1 << (TERM_BITS - 6), "<i8")
+    bitmap[found.column("place").to_numpy()] = found.column("bits").to_numpy()
+    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
 
 
 def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop: int = 0, id_column: str = "doc_id", text_column: str = "text",
@@ -202,10 +202,10 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop:
     """
     ship_package(docs.sparkSession)
     items = items.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
-    index = build_index(docs, id_column, text_column, _terms(items))
+    index = build_index(docs, id_column, text_column, sought_terms(items))
     found = None
     for phrases in _blocks(items, width):
-        hits = search(index, phrases, slop)
+        hits = search(index, phrases, slop, only_hit=found is not None)
         found = hits if found is None else found.unionAll(hits)
     if found is None:
         found = search(index, Phrases({}), slop)

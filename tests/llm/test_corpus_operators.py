@@ -8,9 +8,11 @@ import hashlib
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -79,6 +81,29 @@ def test_phrases_exact_and_near(spark, odd):
     assert phrase_index.contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("block", [500_000, 40])
+def test_contamination_equals_brute_force(spark, monkeypatch, block):
+    """Few different words, so that windows meet by chance too; small blocks search the items in turns."""
+    monkeypatch.setattr(phrase_index, "BLOCK_WORDS", block)
+    rng = random.Random(11)
+    text = lambda n: rng.choice([" ", "-", ", "]).join(rng.choices(["Aa", "b", "c7", "é"], k=n))
+    items = [(k % 25, text(rng.choice([0, 1, 4, 5, 6, 9, 14]))) for k in range(30)] + [(None, text(6)), (40, None)]
+    docs = [(k, text(rng.randint(0, 60))) for k in range(120)] + [(7, text(30)), (None, text(40)), (121, None), (122, items[6][1] + " zz" * 200)]
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    want = []
+    for doc, own in docs:
+        words, hit, found = split(own), set(), set()
+        for item, passage in items:
+            sought = split(passage)
+            for window in {tuple(sought[at:at + 5]) for at in range(max(1, len(sought) - 4))} - {()}:
+                places = [at for at in range(len(words) - len(window) + 1) if tuple(words[at:at + len(window)]) == window]
+                hit |= {at + k for at in places for k in range(len(window))}
+                found |= {item} if places and item is not None else set()
+        want.append((doc or -1, len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)))
+    got = phrase_index.contamination(documents(spark, docs).repartition(3), spark.createDataFrame(items, "item_id long, text string"), width=5).collect()
+    assert sorted((r.doc_id or -1, r.n_words, r.n_hit, sorted(r["items"]), r.contaminated) for r in got) == sorted(want)
+
+
 def test_repeated_passages_keep_their_first_place(spark, odd):
     passage = "\n".join(f"line {k} of the passage" for k in range(4))
     paragraph = " ".join(f"p{k}" for k in range(60))
@@ -144,6 +169,19 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert got[1].fingerprint == "0" * 16 and {got[k].component_id for k in (1, 2, 3)} == {1} and got[4].component_id == 4
 
 
+def test_fingerprints_equal_plain_counting(spark, odd):
+    rng = random.Random(12)
+    rows = odd[:6] + [(k, rng.choice([" ", "\n", " \t"]).join(rng.choices(["Ab", "c", "É", "dd,", "e\x85f"], k=rng.randint(0, 30)))) for k in range(10, 200)]
+    want = []
+    for doc, text in rows:
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
+        shingles = [" ".join(words[at:at + 3]) for at in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want.append((doc, f"{sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)):016x}"))
+    got = simhash.near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.fingerprint) for r in got) == sorted(want)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(k, k + 1) for k in range(1, 60)] + [(100, k) for k in range(101, 160)]
     roots = {r.node: r.root for r in components.connected(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -239,8 +277,13 @@ def test_archives_round_trip_and_repeat(spark, scratch):
     assert got[5][4] == "é" * 50_000
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, scratch):
     none = documents(spark, [])
+    items = spark.createDataFrame([(1, "some words")], "item_id long, text string")
+    assert phrase_index.contamination(none, items).count() == phrase_index.contamination(none, items.limit(0)).count() == 0
+    assert toxicity.predict_toxicity(none, spark.createDataFrame([], "doc_id long, toxic int"), F.lit(False)).count() == 0
+    assert language_id.identify(none, language_id.fit_languages(none.withColumn("lang", F.lit("aa")))).count() == 0
+    assert warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch).count() == warc.read_archives(spark, scratch).count() == 0
     assert language_model.score_texts(none, F.lit(False)).count() == 0
     assert simhash.near_duplicates(none).count() == line_dedup.remove_repeated_lines(none).count() == license_scan.scan_licenses(none).count() == 0
     assert bpe.encode_texts(none, VOCABULARY).count() == 0
