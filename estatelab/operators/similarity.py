@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelab.functions.vectors import cosine_to_constant
-from estatelab.operators.joins import materialize
+from estatelab.operators.joins import fits_broadcast, materialize
 from estatelab.session import ship_package
 
 CHUNK_CELLS = 4_000_000   # scores held at once
@@ -253,7 +253,8 @@ def nearest_donor(queries: DataFrame, donors: DataFrame, *, key_cols, query_dims
 
     found = materialize(search(asked))
     if exact:
-        found = search(asked.join(found.select(*keys, F.col("score").alias("floor")), keys, "left"))
+        floors = found.select(*keys, F.col("score").alias("floor"))
+        found = search(asked.join(F.broadcast(floors) if fits_broadcast(floors) else floors, keys, "left"))
     else:
         rest = asked.join(found, keys, "left_anti").withColumn("floor", F.lit(-2.0))
         found = found.unionByName(search(rest))
