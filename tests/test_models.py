@@ -57,3 +57,22 @@ def test_bedroom_baseline_falls_back_to_overall_mean(spark, rows):
     base = _bedroom_baseline(rows)
     assert base.where(F.col("prediction").isNull()).count() == 0
     assert base.count() == rows.where(F.col("side") == "test").count()
+
+
+def test_forest_over_many_rows_is_fitted_in_parts(spark, rows, scratch, monkeypatch):
+    train, test = (rows.where(F.col("side") == side) for side in ("train", "test"))
+    monkeypatch.setattr(reg, "COUNTS_HELD", 1)
+    monkeypatch.setattr(reg, "LEAST_TREES", 8)
+    path = os.path.join(scratch, "parts")
+    reg.save_model(reg.fit_forest(train, LABEL, FEATURES, SMALL_FOREST), path)
+    model = reg.load_model(path)
+    forests = model.stages[1:-1]
+    assert [forest.getNumTrees for forest in forests] == [7, 7, 6]
+    assert sum(share for _, share in reg.feature_importances(model)) == pytest.approx(1)
+    scored = reg.predict(model, test)
+    assert scored.columns == [*test.columns, "prediction"]
+    vectors = model.stages[0].transform(test.limit(5))
+    for row in vectors.collect():
+        mean = sum(forest.predict(row["__features"]) * forest.getNumTrees for forest in forests) / 20
+        same = scored.where((F.col("listing_id") == row.listing_id) & (F.col("ingested_at") == row.ingested_at)).first()
+        assert same.prediction == pytest.approx(mean)
