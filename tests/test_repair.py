@@ -179,3 +179,14 @@ def test_approximate_search_never_drops_a_row_or_beats_exact(spark):
     assert all(a[k] is not None for k in a if e[k] is not None)
     assert all(a[k] <= e[k] + 1e-9 for k in a if e[k] is not None)
     assert np.mean([e[k] - a[k] for k in a if e[k] is not None]) < 0.02
+
+
+def test_leaves_keep_every_best_donor_and_spare_most_scores():
+    rng = np.random.default_rng(11)
+    donors, queries = rng.normal(size=(4000, 4)), rng.normal(size=(300, 4))
+    queries[np.arange(300), rng.integers(0, 4, 300)] = np.nan
+    best, floors = similarity.best_donors(queries, donors, 9)
+    blocks = list(similarity._worth_scoring(queries, floors, donors))
+    scored = {(row, donor) for rows, near in blocks for row in rows for donor in near}
+    assert all((row, donor) in scored for row, donor in enumerate(best))
+    assert len(scored) < queries.shape[0] * len(donors) / 4
