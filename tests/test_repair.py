@@ -190,3 +190,30 @@ def test_leaves_keep_every_best_donor_and_spare_most_scores():
     scored = {(row, donor) for rows, near in blocks for row in rows for donor in near}
     assert all((row, donor) in scored for row, donor in enumerate(best))
     assert len(scored) < queries.shape[0] * len(donors) / 4
+
+
+def _searched(queries, donors):
+    """The best cosine of each query without a score to beat, and how many scores that took."""
+    best, scored = np.full(len(queries), -np.inf), 0
+    for rows, near in similarity._worth_scoring(queries, np.full(len(queries), -1.0), donors):
+        best[rows] = np.fmax(best[rows], similarity.best_donors(queries[rows], donors[near], 9)[1])
+        scored += len(rows) * len(near)
+    return best, scored
+
+
+def test_queries_without_a_score_to_beat_are_spared_most_donors():
+    rng = np.random.default_rng(3)
+    donors, queries = rng.normal(size=(20_000, 4)), rng.normal(size=(300, 4))
+    queries[np.arange(290), rng.integers(0, 3, 290)] = np.nan  # the last ten are too few to go down a tree
+    best, scored = _searched(queries, donors)
+    np.testing.assert_allclose(best, similarity.best_donors(queries, donors, 9)[1], atol=1e-12)
+    assert scored < len(queries) * len(donors) / 10
+
+
+def test_donors_without_length_hide_no_opposite_ones():
+    rng = np.random.default_rng(4)
+    donors = np.column_stack([-rng.uniform(1, 2, (2000, 2)), np.ones(2000)])
+    donors[::2, :2] = 0.0
+    queries = np.column_stack([rng.uniform(1, 2, (100, 2)), np.full(100, np.nan)])
+    best, _ = _searched(queries, donors)
+    np.testing.assert_allclose(best, similarity.best_donors(queries, donors, 9)[1], atol=1e-12)
