@@ -204,7 +204,16 @@ def _searched(queries, donors):
 def test_queries_without_a_score_to_beat_are_spared_most_donors():
     rng = np.random.default_rng(3)
     donors, queries = rng.normal(size=(20_000, 4)), rng.normal(size=(300, 4))
-    queries[np.arange(290), rng.integers(0, 3, 290)] = np.nan  # the last ten are too few to go down a tree
+    queries[np.arange(290), rng.integers(0, 3, 290)] = np.nan  # the last ten leave nothing out
+    best, scored = _searched(queries, donors)
+    np.testing.assert_allclose(best, similarity.best_donors(queries, donors, 9)[1], atol=1e-12)
+    assert scored < len(queries) * len(donors) / 10
+
+
+def test_few_queries_with_the_same_gap_are_spared_most_donors():
+    rng = np.random.default_rng(8)
+    donors, queries = rng.normal(size=(20_000, 4)), rng.normal(size=(8, 4))
+    queries[:4, 1] = queries[4:, 2] = np.nan
     best, scored = _searched(queries, donors)
     np.testing.assert_allclose(best, similarity.best_donors(queries, donors, 9)[1], atol=1e-12)
     assert scored < len(queries) * len(donors) / 10
