@@ -53,6 +53,7 @@ def fit_forest(train: DataFrame, label: str, features, params: ForestParams = Fo
     Each partition is one task of every pass, so the rows should lie on as many as there are cores.
     Trees don't depend on each other, so a forest over many rows is fitted in parts whose predictions
     are averaged: what Spark holds for a row then grows with the trees of one part, not of all.
+    The node of a row in each tree is found anew in every pass; holding it would triple the space.
     """
     features = list(features)
     plain = _plain(train, label, features)
@@ -63,7 +64,7 @@ def fit_forest(train: DataFrame, label: str, features, params: ForestParams = Fo
         featuresCol="__features", labelCol=label, predictionCol=name,
         numTrees=trees, maxDepth=params.max_depth, maxBins=params.max_bins,
         impurity="variance", bootstrap=True, subsamplingRate=1.0, featureSubsetStrategy="auto",
-        seed=params.seed + i, maxMemoryInMB=node_memory_mb(train.sparkSession), cacheNodeIds=True)
+        seed=params.seed + i, maxMemoryInMB=node_memory_mb(train.sparkSession), cacheNodeIds=False)
         for i, (name, trees) in enumerate(zip(names, parts))]
     if len(parts) == 1:
         return Pipeline(stages=[assembler, *forests]).fit(plain)

@@ -37,6 +37,11 @@ def test_forest_settings_and_reload(spark, rows, scratch):
     assert all(lo <= p <= hi for p in after.values())
 
 
+def test_forest_fit_holds_no_node_of_each_row_and_tree(rows):
+    model = reg.fit_forest(rows.where(F.col("side") == "train"), LABEL, FEATURES, reg.ForestParams(num_trees=2))
+    assert model.stages[-1].getOrDefault("cacheNodeIds") is False
+
+
 def test_forest_beats_the_mean_price(spark, rows):
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
     model = reg.fit_forest(train, LABEL, FEATURES, SMALL_FOREST)
