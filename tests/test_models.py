@@ -42,6 +42,11 @@ def test_forest_fit_holds_no_node_of_each_row_and_tree(rows):
     assert model.stages[-1].getOrDefault("cacheNodeIds") is False
 
 
+def test_boosted_trees_hold_no_node_of_each_row(rows):
+    model = reg.fit_boosted_trees(rows.where(F.col("side") == "train"), LABEL, FEATURES, rounds=2)
+    assert model.stages[-1].getOrDefault("cacheNodeIds") is False
+
+
 def test_forest_beats_the_mean_price(spark, rows):
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
     model = reg.fit_forest(train, LABEL, FEATURES, SMALL_FOREST)
