@@ -12,7 +12,7 @@ from estatelab.operators import profiling, relational
 from estatelab.operators.encoding import apply_codes, category_codes, value_counts
 from estatelab.operators.regression import residuals, rmse
 from estatelab.operators.scaling import collect_stats, standardize
-from estatelab.operators.similarity import DonorGroups, best_donors, cosine_to_query
+from estatelab.operators.similarity import DonorBoxes, DonorGroups, _leaves, best_donors, cosine_to_query
 
 
 def test_codes_rank_by_frequency_then_code_point(spark):
@@ -58,6 +58,23 @@ def test_groups_of_donors_are_skipped_only_when_they_cannot_win():
     assert may.mean() < 0.5
 
 
+def test_boxes_send_queries_to_few_groups_and_never_miss_the_best():
+    rng = np.random.default_rng(4)
+    donors = rng.normal(size=(40_000, 6)) + 1
+    units = donors / np.linalg.norm(donors, axis=1, keepdims=True)
+    rows = _leaves(units)
+    boxes = DonorBoxes(units[rows].min(axis=1), units[rows].max(axis=1))
+    queries = donors[rng.integers(0, len(donors), 400)] + rng.normal(scale=0.05, size=(400, 6))
+    queries[np.arange(400), rng.integers(0, 6, 400)] = np.nan
+    queries[:50, 2] = np.nan  # some leave two out
+    best, scores = best_donors(queries, donors, 9)
+    query, near = boxes.reaching(queries, scores)
+    found = set(zip(query.tolist(), near.tolist()))
+    in_group = [{int(g) for g in np.flatnonzero((rows == donor).any(axis=1))} for donor in best]
+    assert all(any((i, g) in found for g in groups) for i, groups in enumerate(in_group))
+    assert len(found) < 0.03 * len(queries) * len(rows)
+
+
 def test_profile_and_dependency(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("b", 3), (None, None)], "s string, n int")
     prof = {r.column_name: r for r in profiling.profile_table(df).collect()}
