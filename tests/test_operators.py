@@ -12,6 +12,7 @@ from estatelab.operators import profiling, relational
 from estatelab.operators.encoding import apply_codes, category_codes, value_counts
 from estatelab.operators.regression import residuals, rmse
 from estatelab.operators.scaling import collect_stats, standardize
+from estatelab.operators.joins import evenly_spread
 from estatelab.operators.similarity import DonorBoxes, DonorGroups, _leaves, best_donors, cosine_to_query
 
 
@@ -75,6 +76,10 @@ def test_boxes_send_queries_to_few_groups_and_never_miss_the_best():
     assert len(found) < 0.03 * len(queries) * len(rows)
 
 
+def test_a_task_gets_no_more_rows_when_the_table_grows(spark):
+    assert evenly_spread(spark.range(10).toDF("id"), rows=15_000_000).rdd.getNumPartitions() >= 100
+
+
 def test_profile_and_dependency(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("b", 3), (None, None)], "s string, n int")
     prof = {r.column_name: r for r in profiling.profile_table(df).collect()}
